@@ -17,11 +17,23 @@ from pyspark.sql import functions as F
 from starload.session import shared_root
 
 
+# Up to this many members (a bound proven by the caller) are numbered in one
+# task with a plain row_number; more go through the distributed path.
+SINGLE_TASK_MAX_ROWS = 1_000_000
+
+
 def assign_dense_keys(members: DataFrame, order_by: list[str], key_name: str,
-                      start: Column | int) -> DataFrame:
+                      start: Column | int, row_bound: int | None = None) -> DataFrame:
     """Add ``key_name`` = start + 1, start + 2, ... in ascending ``order_by``
     order. ``order_by`` must be unique over ``members``; ``start`` may be a
-    scalar-subquery column (the current largest key)."""
+    scalar-subquery column (the current largest key). ``row_bound`` is a
+    proven upper bound on the member count, when the caller has one."""
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if row_bound is not None and row_bound <= SINGLE_TASK_MAX_ROWS:
+        # Bounded: one sorted task is cheaper than sampling range bounds.
+        order = Window.orderBy(*order_by)
+        return members.withColumn(
+            key_name, (start_col + F.row_number().over(order)).cast("bigint"))
     spark = members.sparkSession
     shared_root(spark)  # makes sure a checkpoint folder exists
     laid_out = (members.repartitionByRange(*order_by)
@@ -37,7 +49,6 @@ def assign_dense_keys(members: DataFrame, order_by: list[str], key_name: str,
         "_offset",
         F.coalesce(F.sum("_rows").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = positioned.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return keyed.withColumn(
         key_name, (start_col + F.col("_offset") + F.col("_pos") + 1).cast("bigint")

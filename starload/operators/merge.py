@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import best_medal, bmi
-from starload.operators.joins import size_checked_broadcast
+from starload.operators.joins import broadcast_limit
 from starload.operators.keys import assign_dense_keys
 from starload.plans.model import DimensionSpec, FactSpec
 
@@ -34,18 +34,26 @@ def latest_candidates(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
     return out
 
 
-def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec) -> DataFrame:
+def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
+                candidate_rows: int | None = None) -> DataFrame:
     """The dimension after a Type 1 upsert of ``candidates`` (one row per
     business key, stored column names) into ``target``.
 
-    When the candidates are small enough they are broadcast, and the target
-    (which may be large) is only scanned, never shuffled."""
+    ``candidate_rows`` is the candidates' row count when known. Candidates
+    within the broadcast bound are broadcast, and then the target (which may
+    be large) is only scanned, never shuffled; larger ones join by shuffle."""
     key, sk = spec.stored_key, spec.surrogate_key
     values = [c for c in spec.stored_columns if c not in (key, sk)]
+    if candidate_rows is None:
+        candidate_rows = candidates.count()
+    small = candidate_rows <= broadcast_limit(candidates)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     hits = candidates.withColumn("_hit", F.lit(True))
-    side = size_checked_broadcast(hits)
     t = target.alias("t")
-    joined = t.join(side.alias("c"), F.col(f"t.{key}") == F.col(f"c.{key}"), "left")
+    joined = t.join(side(hits).alias("c"), F.col(f"t.{key}") == F.col(f"c.{key}"), "left")
     existing = joined.select(
         F.col(f"t.{key}").alias(key),
         *[F.when(F.col("c._hit"), F.col(f"c.{v}")).otherwise(F.col(f"t.{v}")).alias(v)
@@ -53,11 +61,11 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec) -
         F.col(f"t.{sk}").alias(sk))
 
     matched = (target.select(key).where(F.col(key).isNotNull())
-               .join(size_checked_broadcast(candidates.select(key)), key, "left_semi")
+               .join(side(candidates.select(key)), key, "left_semi")
                .distinct())
-    fresh = candidates.join(size_checked_broadcast(matched), key, "left_anti")
+    fresh = candidates.join(side(matched), key, "left_anti")
     start = target.select(F.coalesce(F.max(sk), F.lit(0)).cast("bigint")).scalar()
-    keyed = assign_dense_keys(fresh, [key], sk, start)
+    keyed = assign_dense_keys(fresh, [key], sk, start, row_bound=candidate_rows)
     return existing.unionByName(keyed.select(*spec.stored_columns))
 
 

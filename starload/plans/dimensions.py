@@ -41,7 +41,8 @@ def upsert_dimension(current: DataFrame, silver: DataFrame, spec: DimensionSpec)
     the upsert reads them three times, and the checkpoint also cuts the
     lineage back to the batch."""
     candidates = latest_candidates(silver, spec).checkpoint(eager=True)
-    return scd1_upsert(conform(current, spec), candidates, spec)
+    return scd1_upsert(conform(current, spec), candidates, spec,
+                       candidate_rows=candidates.count())
 
 
 def load_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec) -> int:

@@ -16,7 +16,7 @@ from starload.operators.merge import fact_grains, fact_upsert
 from starload.plans.model import GAMES_FACT, FactSpec
 from starload.plans.quality import key_to_business_key
 from starload.sources import fs
-from starload.sources.storage import SUCCESS, PartitionedTable, Warehouse
+from starload.sources.storage import SUCCESS, PartitionedTable, Warehouse, balanced_layout
 
 FACT_DDL = ("medal string, dim_athlete_key bigint, dim_date_key bigint, "
             "dim_event_key bigint, dim_country_key bigint")
@@ -59,20 +59,27 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
     spark = warehouse.spark
     table = fact_table(warehouse, spec)
     staged_path = warehouse.staging_path(run_id, spec.table)
+    if not table.exists():
+        # First creation: nothing stored can be lost, so write directly.
+        grains = batch_grains(silver, dims, spec)
+        table.replace_partitions(grains.select(*spec.stored_columns), groups=groups,
+                                 stop_after_groups=stop_after_groups)
+        warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
+        return
+    touched = None
     if not fs.exists(spark, f"{staged_path}/{SUCCESS}"):
         grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
-        if table.exists():
-            # Touched partitions: one per competition day of the batch.
-            touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
-            stored = table.read_partitions(touched)
-        else:
-            stored = table.read_or_empty()
+        # Touched partitions: one per competition day of the batch, so the
+        # list is bounded by the calendar, not by the data.
+        touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
+        stored = table.read_partitions(touched)
         merged = fact_upsert(stored, grains, spec)
-        (merged.repartition(PARTITION_COLUMN).write.mode("errorifexists")
+        (balanced_layout(merged, PARTITION_COLUMN).write.mode("errorifexists")
          .partitionBy(PARTITION_COLUMN).parquet(staged_path))
     staged = (spark.read.schema(FACT_DDL).option("basePath", staged_path)
               .parquet(staged_path).select(*spec.stored_columns))
-    table.replace_partitions(staged, groups=groups, stop_after_groups=stop_after_groups)
+    table.replace_partitions(staged, values=touched, groups=groups,
+                             stop_after_groups=stop_after_groups)
     warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
 
 
@@ -81,7 +88,7 @@ def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES
     table = fact_table(warehouse, spec)
     typed = existing.select(*[F.col(c).cast(t.split()[1]).alias(c) for c, t in
                               zip(spec.stored_columns, FACT_DDL.split(", "))])
-    (typed.repartition(PARTITION_COLUMN).write.mode("errorifexists")
+    (balanced_layout(typed, PARTITION_COLUMN).write.mode("errorifexists")
      .partitionBy(PARTITION_COLUMN).parquet(table.path))
     warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
 

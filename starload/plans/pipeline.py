@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -66,9 +67,12 @@ def star_in_business_terms(warehouse: Warehouse) -> DataFrame:
 def adopt_prior_star(warehouse: Warehouse, folder: SourceFolder) -> None:
     """Take over the bookmark, dimensions and fact of an earlier load."""
     warehouse.ensure_namespaces()
-    for spec in DIMENSIONS:
-        adopt_dimension(warehouse, folder.gold(PRIOR_GOLD_TABLES[spec.name]), spec)
-    adopt_fact(warehouse, folder.gold(PRIOR_GOLD_TABLES["fact"]))
+    tasks = [lambda spec=spec: adopt_dimension(
+        warehouse, folder.gold(PRIOR_GOLD_TABLES[spec.name]), spec) for spec in DIMENSIONS]
+    tasks.append(lambda: adopt_fact(warehouse, folder.gold(PRIOR_GOLD_TABLES["fact"])))
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
     previous = read_bookmark(folder.marks())
     if previous is not None:
         advance_bookmark(bookmark_table(warehouse), previous)
@@ -165,9 +169,14 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
     if "silver" not in done:
         finish("silver", write_silver(warehouse, spark.read.parquet(done["bronze"])))
     silver = spark.read.parquet(done["silver"]).select(*SILVER_COLUMNS)
-    for spec in DIMENSIONS:
-        if spec.table not in done:
-            finish(spec.table, load_dimension(warehouse, silver, spec))
+    pending = [spec for spec in DIMENSIONS if spec.table not in done]
+    if pending:
+        # The four dimensions are independent: load them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            versions = list(pool.map(lambda spec: load_dimension(warehouse, silver, spec),
+                                     pending))
+        for spec, version in zip(pending, versions):
+            finish(spec.table, version)
     dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in DIMENSIONS}
     if "fact" not in done:
         load_fact(warehouse, silver, dims, run_id, groups=fact_groups,

@@ -116,12 +116,15 @@ class PartitionedTable:
             cond = cond | c.isNull()
         return self.read().where(cond)
 
-    def replace_partitions(self, staged: DataFrame, groups: int = 1,
-                           stop_after_groups: int | None = None) -> None:
-        """Overwrite exactly the partitions ``staged`` holds. With ``groups``
-        > 1 the partitions are written in that many separate commits; a
-        restart repeats them all from the same staged copy."""
-        values = [r[0] for r in staged.select(self.partition_column).distinct().collect()]
+    def replace_partitions(self, staged: DataFrame, values: list | None = None,
+                           groups: int = 1, stop_after_groups: int | None = None) -> None:
+        """Overwrite exactly the partitions ``staged`` holds (``values``, when
+        the caller knows them). With ``groups`` > 1 the partitions are written
+        in that many separate commits; a restart repeats them all from the
+        same staged copy."""
+        if values is None:
+            values = [r[0] for r in
+                      staged.select(self.partition_column).distinct().collect()]
         values.sort(key=lambda v: (v is None, v))
         chunks = [values[i::groups] for i in range(groups)] if groups > 1 else [values]
         for done, chunk in enumerate(chunks):
@@ -133,11 +136,32 @@ class PartitionedTable:
             if any(v is None for v in chunk):
                 cond = cond | c.isNull()
             part = staged.where(cond) if groups > 1 else staged
-            (part.select(*self.column_order).write.mode("overwrite")
+            (balanced_layout(part.select(*self.column_order), self.partition_column)
+             .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.partition_column).parquet(self.path))
             if stop_after_groups is not None and done + 1 >= stop_after_groups:
                 raise StageStop(f"stopped after {done + 1} partition group(s)")
+        # Dynamic overwrite commits through a staging folder and leaves no
+        # marker at the root, so mark the table as committed ourselves.
+        fs.write_text(self.spark, f"{self.path}/{SUCCESS}", "")
+
+
+FILES_PER_PARTITION_CONF = "spark.starload.filesPerPartition"
+DEFAULT_FILES_PER_PARTITION = 16
+
+
+def balanced_layout(df: DataFrame, partition_column: str) -> DataFrame:
+    """Lay rows out for a partitioned write: hash on the partition column
+    plus a bounded salt from the other columns, so one large partition value
+    (a busy day) is spread over up to ``spark.starload.filesPerPartition``
+    tasks instead of landing in one. Adaptive execution merges the small
+    shuffle partitions of a small batch back into few tasks."""
+    spread = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF,
+                                          str(DEFAULT_FILES_PER_PARTITION)))
+    others = [c for c in df.columns if c != partition_column]
+    salt = F.pmod(F.xxhash64(*others), F.lit(spread))
+    return df.repartition(F.col(partition_column), salt)
 
 
 class StageStop(RuntimeError):
@@ -204,7 +228,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(f"{namespace}.{table}"):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
-            partitioned = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-            self.spark.sql(f"CREATE TABLE {name} USING parquet{partitioned} LOCATION '{path}'")
+            # Partition columns of an existing folder are inferred from it.
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         if partition_column:
             self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
