@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import quality, reports
+from starload.plans import estimates, quality, reports
 from starload.plans.model import PRIOR_GOLD_TABLES
 from starload.sources.tables import SourceFolder
 
@@ -125,3 +125,27 @@ def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_medals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, dims = _prior_star(spark, data_dir)
     return quality.star_medals_by_team(fact, dims["country"])
+
+
+def approx_athletes_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_athletes_per_team(_entries(spark, data_dir))
+
+
+def approx_events_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_events_per_sport(_entries(spark, data_dir))
+
+
+def approx_daily_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_daily_athletes(_entries(spark, data_dir))
+
+
+def approx_bmi_quantiles_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_bmi_quantiles_by_sport(_entries(spark, data_dir))
+
+
+def approx_median_age_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_median_age_by_event(_entries(spark, data_dir))
+
+
+def approx_medal_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_medal_heavy_hitters(_entries(spark, data_dir))

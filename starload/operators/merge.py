@@ -17,33 +17,44 @@ from starload.operators.keys import assign_dense_keys
 from starload.plans.model import DimensionSpec, FactSpec
 
 
-def latest_candidates(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
+VERSION = "_version"
+
+
+def latest_candidates(batch: DataFrame, spec: DimensionSpec,
+                      keep_version: bool = False) -> DataFrame:
     """One candidate per non-null business key: the row with the largest
     ``order_by`` value, ties broken by the largest attributes in order, NULLs
     lowest. A struct maximum keeps this a partially aggregated group-by, so
-    a hot key is reduced on the map side."""
+    a hot key is reduced on the map side. ``keep_version`` keeps the winning
+    ordering struct as ``_version``, for upserts that must not let an older
+    row overwrite a newer one."""
     winner = F.struct(F.col(spec.order_by).alias("_order"),
                       *[F.col(src).alias(dst) for src, dst in spec.attributes])
     picked = (batch.where(F.col(spec.business_key).isNotNull())
               .groupBy(F.col(spec.business_key).alias(spec.stored_key))
               .agg(F.max(winner).alias("_w")))
     out = picked.select(spec.stored_key, *[F.col(f"_w.{dst}").alias(dst)
-                                           for _, dst in spec.attributes])
+                                           for _, dst in spec.attributes],
+                        *([F.col("_w").alias(VERSION)] if keep_version else []))
     if spec.with_bmi:
         out = out.withColumn("BMI", bmi("weight", "height"))
     return out
 
 
 def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
-                candidate_rows: int | None = None) -> DataFrame:
+                candidate_rows: int | None = None, versioned: bool = False) -> DataFrame:
     """The dimension after a Type 1 upsert of ``candidates`` (one row per
     business key, stored column names) into ``target``.
 
     ``candidate_rows`` is the candidates' row count when known. Candidates
     within the broadcast bound are broadcast, and then the target (which may
-    be large) is only scanned, never shuffled; larger ones join by shuffle."""
+    be large) is only scanned, never shuffled; larger ones join by shuffle.
+    With ``versioned`` both sides carry ``_version`` and a member only takes
+    a candidate that is newer than the row it was last set from."""
     key, sk = spec.stored_key, spec.surrogate_key
     values = [c for c in spec.stored_columns if c not in (key, sk)]
+    if versioned:
+        values.append(VERSION)
     if candidate_rows is None:
         candidate_rows = candidates.count()
     small = candidate_rows <= broadcast_limit(candidates)
@@ -54,9 +65,13 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
     hits = candidates.withColumn("_hit", F.lit(True))
     t = target.alias("t")
     joined = t.join(side(hits).alias("c"), F.col(f"t.{key}") == F.col(f"c.{key}"), "left")
+    take = F.col("c._hit")
+    if versioned:
+        take = take & (F.col(f"t.{VERSION}").isNull()
+                       | (F.col(f"c.{VERSION}") > F.col(f"t.{VERSION}")))
     existing = joined.select(
         F.col(f"t.{key}").alias(key),
-        *[F.when(F.col("c._hit"), F.col(f"c.{v}")).otherwise(F.col(f"t.{v}")).alias(v)
+        *[F.when(take, F.col(f"c.{v}")).otherwise(F.col(f"t.{v}")).alias(v)
           for v in values],
         F.col(f"t.{sk}").alias(sk))
 
@@ -66,7 +81,8 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
     fresh = candidates.join(side(matched), key, "left_anti")
     start = target.select(F.coalesce(F.max(sk), F.lit(0)).cast("bigint")).scalar()
     keyed = assign_dense_keys(fresh, [key], sk, start, row_bound=candidate_rows)
-    return existing.unionByName(keyed.select(*spec.stored_columns))
+    columns = [*spec.stored_columns, *([VERSION] if versioned else [])]
+    return existing.select(*columns).unionByName(keyed.select(*columns))
 
 
 def fact_grains(resolved: DataFrame, spec: FactSpec) -> DataFrame:
@@ -86,10 +102,18 @@ def null_safe_keys(left_alias: str, right_alias: str, keys: tuple[str, ...]):
     return cond
 
 
-def fact_upsert(stored: DataFrame, grains: DataFrame, spec: FactSpec) -> DataFrame:
+def fact_upsert(stored: DataFrame, grains: DataFrame, spec: FactSpec,
+                combine: bool = False) -> DataFrame:
     """Stored rows of grains the batch does not carry (repeats kept), plus
-    the batch's one row per grain."""
+    one row per batch grain: the batch's row, or with ``combine`` the best
+    medal of the batch's row and the stored rows of that grain (so the
+    result does not depend on how arriving rows are split into batches)."""
     g = grains.select(*spec.key_columns).alias("g")
     s = stored.alias("s")
-    kept = s.join(g, null_safe_keys("s", "g", spec.key_columns), "left_anti")
-    return kept.select(*spec.stored_columns).unionByName(grains.select(*spec.stored_columns))
+    cond = null_safe_keys("s", "g", spec.key_columns)
+    kept = s.join(g, cond, "left_anti")
+    fresh = grains.select(*spec.stored_columns)
+    if combine:
+        touched = s.join(g, cond, "left_semi").select(*spec.stored_columns)
+        fresh = fact_grains(touched.unionByName(fresh), spec)
+    return kept.select(*spec.stored_columns).unionByName(fresh)

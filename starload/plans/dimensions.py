@@ -28,10 +28,11 @@ def dimension_table(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable
     return warehouse.table(f"gold/{spec.table}", dimension_ddl(spec))
 
 
-def conform(df: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Columns of a dimension in stored order and stored types."""
+def conform(df: DataFrame, spec: DimensionSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns of a dimension in stored order and stored types, plus ``keep``."""
     types = dict(part.strip("`").split("` ") for part in dimension_ddl(spec).split(", "))
-    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.stored_columns])
+    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.stored_columns],
+                     *[F.col(c) for c in keep])
 
 
 def upsert_dimension(current: DataFrame, silver: DataFrame, spec: DimensionSpec) -> DataFrame:

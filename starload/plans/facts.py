@@ -49,7 +49,7 @@ def batch_grains(silver: DataFrame, dims: dict[str, DataFrame],
 
 def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame],
               run_id: str, spec: FactSpec = GAMES_FACT, groups: int = 1,
-              stop_after_groups: int | None = None) -> None:
+              stop_after_groups: int | None = None, combine: bool = False) -> None:
     """Upsert the batch's grains into the fact.
 
     The merged content of every touched partition is first staged under the
@@ -73,7 +73,7 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
         # list is bounded by the calendar, not by the data.
         touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
         stored = table.read_partitions(touched)
-        merged = fact_upsert(stored, grains, spec)
+        merged = fact_upsert(stored, grains, spec, combine=combine)
         (balanced_layout(merged, PARTITION_COLUMN).write.mode("errorifexists")
          .partitionBy(PARTITION_COLUMN).parquet(staged_path))
     staged = (spark.read.schema(FACT_DDL).option("basePath", staged_path)
