@@ -64,7 +64,8 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = _warehouse(spark, data_dir, "rebuild", adopt=False)
     source = folder.entries()
     history_end = read_bookmark(folder.marks())
-    extract_to_bronze(warehouse, source, None, history_end)
+    if history_end is not None:
+        extract_to_bronze(warehouse, source, None, history_end)
     extract_to_bronze(warehouse, source, history_end, high_watermark(source))
     return spark.read.parquet(rebuild_silver(warehouse))
 
@@ -175,8 +176,11 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_range(spark: SparkSession, data_dir: str, lower: str = "DT00100") -> DataFrame:
     """Reload ``lower < Date_ID <= bookmark`` into the star; the bookmark stays."""
     warehouse, folder = _warehouse(spark, data_dir, "backfill")
-    run_incremental_load(warehouse, folder.entries(), lower=lower,
-                         upper=bookmark_value(warehouse), advance=False)
+    upper = bookmark_value(warehouse)
+    if upper is not None:
+        # Without a bookmark the range is empty and nothing is loaded.
+        run_incremental_load(warehouse, folder.entries(), lower=lower, upper=upper,
+                             advance=False)
     return star_in_business_terms(warehouse)
 
 
