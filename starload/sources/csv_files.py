@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 # Minimal quoting: a field is quoted only when it holds the separator, a
 # quote or a line break; inner quotes are doubled; NULL is an empty
 # unquoted field and an empty string a quoted empty field.
+# Leading and trailing spaces are data, so the writer must not trim them.
 EXPORT_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-                  "nullValue": "", "emptyValue": '""', "quoteAll": "false"}
+                  "nullValue": "", "emptyValue": '""', "quoteAll": "false",
+                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On read, an unquoted empty field stands for NULL. The parser substitutes
+# ``nullValue`` for it and then maps that text to NULL, while a quoted empty
+# field yields ``emptyValue``; a control character keeps the two apart.
+NULL_MARK = "\u0000"
 READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-                "nullValue": "", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+                "nullValue": NULL_MARK, "emptyValue": "", "multiLine": "true",
+                "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_export(df: DataFrame, path: str) -> None:
