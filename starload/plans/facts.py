@@ -61,7 +61,7 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
     staged_path = warehouse.staging_path(run_id, spec.table)
     if not table.exists():
         # First creation: nothing stored can be lost, so write directly.
-        grains = batch_grains(silver, dims, spec)
+        grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
         table.replace_partitions(grains.select(*spec.stored_columns), groups=groups,
                                  stop_after_groups=stop_after_groups)
         warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
@@ -74,7 +74,8 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
         touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
         stored = table.read_partitions(touched)
         merged = fact_upsert(stored, grains, spec, combine=combine)
-        (balanced_layout(merged, PARTITION_COLUMN).write.mode("errorifexists")
+        bound = stored.count() + grains.count()
+        (balanced_layout(merged, PARTITION_COLUMN, rows=bound).write.mode("errorifexists")
          .partitionBy(PARTITION_COLUMN).parquet(staged_path))
     staged = (spark.read.schema(FACT_DDL).option("basePath", staged_path)
               .parquet(staged_path).select(*spec.stored_columns))

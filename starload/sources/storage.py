@@ -106,15 +106,20 @@ class PartitionedTable:
             return self.read()
         return self.spark.createDataFrame([], self.schema_ddl).select(*self.column_order)
 
+    def partition_path(self, value) -> str:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.path}/{self.partition_column}={text}"
+
     def read_partitions(self, values: list) -> DataFrame:
-        """Only the partitions holding ``values`` (NULL included), pruned at
-        the file listing."""
-        c = F.col(self.partition_column)
-        present = [v for v in values if v is not None]
-        cond = c.isin(present) if present else F.lit(False)
-        if any(v is None for v in values):
-            cond = cond | c.isNull()
-        return self.read().where(cond)
+        """Only the partitions holding ``values`` (NULL included). Their
+        folders are opened by path, so the other partitions of the table are
+        not even listed."""
+        paths = [p for p in (self.partition_path(v) for v in values)
+                 if fs.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema_ddl).select(*self.column_order)
+        return (self.spark.read.schema(self.schema_ddl).option("basePath", self.path)
+                .parquet(*paths).select(*self.column_order))
 
     def replace_partitions(self, staged: DataFrame, values: list | None = None,
                            groups: int = 1, stop_after_groups: int | None = None) -> None:
@@ -147,18 +152,23 @@ class PartitionedTable:
         fs.write_text(self.spark, f"{self.path}/{SUCCESS}", "")
 
 
-FILES_PER_PARTITION_CONF = "spark.starload.filesPerPartition"
-DEFAULT_FILES_PER_PARTITION = 16
+ROWS_PER_FILE_CONF = "spark.starload.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 4_000_000
+MAX_SPREAD = 64
 
 
-def balanced_layout(df: DataFrame, partition_column: str) -> DataFrame:
+def balanced_layout(df: DataFrame, partition_column: str, rows: int | None = None) -> DataFrame:
     """Lay rows out for a partitioned write: hash on the partition column
-    plus a bounded salt from the other columns, so one large partition value
-    (a busy day) is spread over up to ``spark.starload.filesPerPartition``
-    tasks instead of landing in one. Adaptive execution merges the small
-    shuffle partitions of a small batch back into few tasks."""
-    spread = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF,
-                                          str(DEFAULT_FILES_PER_PARTITION)))
+    plus a salt from the other columns. The salt has one value per
+    ``spark.starload.rowsPerFile`` rows of the whole write (at most 64), so a
+    small write makes one file per partition value and a large one spreads a
+    busy day over several tasks instead of one. ``rows`` is the row count
+    when known (counting a Parquet read only touches file footers)."""
+    total = df.count() if rows is None else rows
+    per_file = int(df.sparkSession.conf.get(ROWS_PER_FILE_CONF, str(DEFAULT_ROWS_PER_FILE)))
+    spread = max(1, min(MAX_SPREAD, -(-total // per_file)))
+    if spread == 1:
+        return df.repartition(F.col(partition_column))
     others = [c for c in df.columns if c != partition_column]
     salt = F.pmod(F.xxhash64(*others), F.lit(spread))
     return df.repartition(F.col(partition_column), salt)

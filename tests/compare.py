@@ -39,10 +39,14 @@ def rows_of_spark(df) -> list[tuple]:
 
 def rows_of_duckdb(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    folder = folder[len("file:"):] if folder.startswith("file:") else folder
     for t in TABLES:
         path = f"{folder}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
