@@ -42,7 +42,7 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = _warehouse(spark, data_dir, "extract")
     source = folder.entries()
     lower = bookmark_value(warehouse)
-    path = extract_to_bronze(warehouse, source, lower, high_watermark(source))
+    path = extract_to_bronze(warehouse, source, lower, high_watermark(source, above=lower))
     if path is None:
         return source.limit(0)
     return spark.read.parquet(path)
@@ -52,8 +52,8 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the batch and replace silver with its enrichment."""
     warehouse, folder = _warehouse(spark, data_dir, "silver")
     source = folder.entries()
-    path = extract_to_bronze(warehouse, source, bookmark_value(warehouse),
-                             high_watermark(source))
+    lower = bookmark_value(warehouse)
+    path = extract_to_bronze(warehouse, source, lower, high_watermark(source, above=lower))
     bronze = spark.read.parquet(path) if path else source.limit(0)
     return spark.read.parquet(write_silver(warehouse, bronze))
 
@@ -66,7 +66,8 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     history_end = read_bookmark(folder.marks())
     if history_end is not None:
         extract_to_bronze(warehouse, source, None, history_end)
-    extract_to_bronze(warehouse, source, history_end, high_watermark(source))
+    extract_to_bronze(warehouse, source, history_end,
+                      high_watermark(source, above=history_end))
     return spark.read.parquet(rebuild_silver(warehouse))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import best_medal, bmi
+from starload.operators.aggregates import max_surrogate_key
 from starload.operators.joins import broadcast_limit
 from starload.operators.keys import assign_dense_keys
 from starload.plans.model import DimensionSpec, FactSpec
@@ -79,7 +80,7 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
                .join(side(candidates.select(key)), key, "left_semi")
                .distinct())
     fresh = candidates.join(side(matched), key, "left_anti")
-    start = target.select(F.coalesce(F.max(sk), F.lit(0)).cast("bigint")).scalar()
+    start = max_surrogate_key(target, sk)
     keyed = assign_dense_keys(fresh, [key], sk, start, row_bound=candidate_rows)
     columns = [*spec.stored_columns, *([VERSION] if versioned else [])]
     return existing.select(*columns).unionByName(keyed.select(*columns))

@@ -23,9 +23,17 @@ def read_bookmark(marks: DataFrame) -> str | None:
     return marks.select(F.max(BOOKMARK_COLUMN)).first()[0]
 
 
-def high_watermark(source: DataFrame, column: str = BATCH_COLUMN) -> str | None:
-    """The largest value of ``column`` in the source, as ``max_date``."""
-    return source.select(F.max(column).alias("max_date")).first()[0]
+def high_watermark(source: DataFrame, column: str = BATCH_COLUMN,
+                   above: str | None = None) -> str | None:
+    """The largest value of ``column`` in the source, as ``max_date``.
+
+    With ``above`` (the bookmark) only values above it are considered: the
+    result is the same whenever any row lies above the bookmark (and None
+    when none does, i.e. the batch is empty), but the filter reaches the
+    Parquet scan, so row groups whose statistics lie at or below the
+    bookmark are skipped instead of read."""
+    rows = source if above is None else source.where(F.col(column) > F.lit(above))
+    return rows.select(F.max(column).alias("max_date")).first()[0]
 
 
 def batch_rows(source: DataFrame, lower: str | None, upper: str | None) -> DataFrame:

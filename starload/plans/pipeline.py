@@ -146,7 +146,7 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
     lo = previous if lower is _OPEN else lower
     state = _pending(warehouse, lo, upper, advance)
     if state is None:
-        hi = high_watermark(source) if upper is None else upper
+        hi = high_watermark(source, above=lo) if upper is None else upper
         batch = batch_rows(source, lo, hi)
         if hi is None or batch.limit(1).count() == 0:
             return RunSummary(None, lo, hi, loaded=False)

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import best_medal, bmi, medal_colour
+from starload.operators.aggregates import (count_by_group, count_distinct_by_group,
+                                           sort_by_aggregate, top_k)
 
 
 def top_medal_countries(entries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` team labels (shown as country) with the most non-null medal
     values, ties broken by label, NULL last. Counts every row, as the silver
     report does: 'NA', case variants and repeated rows all count."""
-    counts = (entries.groupBy(F.col("team").alias("country"))
-              .agg(F.count("medal").alias("total_medals")))
-    return counts.orderBy(F.desc("total_medals"), F.asc_nulls_last("country")).limit(k)
+    counts = count_by_group(entries, F.col("team").alias("country"), "medal", "total_medals")
+    return top_k(counts, "total_medals", k, "country")
 
 
 TOP_MEDAL_COUNTRIES_SQL = """
@@ -33,9 +34,8 @@ ORDER BY total_medals DESC, country ASC NULLS LAST LIMIT 10
 
 def events_per_sport(entries: DataFrame) -> DataFrame:
     """Distinct event texts per sport (NULL sport is one group), most first."""
-    return (entries.groupBy("sport")
-            .agg(F.count_distinct("event").alias("total_events"))
-            .orderBy(F.desc("total_events"), F.asc_nulls_last("sport")))
+    counts = count_distinct_by_group(entries, "sport", "event", "total_events")
+    return sort_by_aggregate(counts, "total_events", "sport")
 
 
 EVENTS_PER_SPORT_SQL = """

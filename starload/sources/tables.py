@@ -13,6 +13,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def sql_on_files(spark: SparkSession, query: str) -> DataFrame:
+    """Run SQL that reads Parquet paths directly (``parquet.`path` ``),
+    without registering a table."""
+    return spark.sql(query)
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name (for example ``gold.dim_athlete``)."""
+    return spark.table(name)
+
+
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The source table, with its 18 columns in source order."""
     return read_table(spark, folder, "entry_rows").select(*SOURCE_COLUMNS)
