@@ -149,3 +149,8 @@ def approx_median_age_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_medal_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_medal_heavy_hitters(_entries(spark, data_dir))
+
+
+def fact_day_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact, dims = _prior_star(spark, data_dir)
+    return quality.fact_day_sizes(fact, dims["date"])

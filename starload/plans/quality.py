@@ -207,3 +207,27 @@ SELECT l.country, count(*) AS total_medals
 FROM gold_results f LEFT JOIN l ON f.dim_country_key = l.dim_country_key
 WHERE f.medal IS NOT NULL GROUP BY l.country
 """
+
+
+def fact_day_sizes(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per date key of the stored fact (its storage partition): the day it
+    stands for, rows, distinct athlete keys and rows with a medal. This is
+    what sizes the fact's day partitions and the salt that spreads a busy
+    day over write tasks. Fact rows are reduced per key before the join."""
+    per_key = fact.groupBy(DATE.surrogate_key).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct(ATHLETE.surrogate_key).alias("athletes"),
+        F.count("medal").alias("medal_rows"))
+    days = size_checked_broadcast(key_to_business_key(dates, DATE), bounded_by=dates)
+    return per_key.join(days, DATE.surrogate_key, "left").select(
+        DATE.surrogate_key, "Date_ID", "fact_rows", "athletes", "medal_rows")
+
+
+FACT_DAY_SIZES_SQL = """
+WITH d AS (SELECT dim_date_key, min(Date_ID) AS Date_ID FROM gold_dates
+           WHERE dim_date_key IS NOT NULL GROUP BY dim_date_key)
+SELECT f.dim_date_key, d.Date_ID, count(*) AS fact_rows,
+       count(DISTINCT f.dim_athlete_key) AS athletes, count(f.medal) AS medal_rows
+FROM gold_results f LEFT JOIN d ON f.dim_date_key = d.dim_date_key
+GROUP BY f.dim_date_key, d.Date_ID
+"""

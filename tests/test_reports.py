@@ -32,6 +32,7 @@ CASES = {
     "unresolved_fact_keys": quality.UNRESOLVED_FACT_KEYS_SQL,
     "dimension_orphans": quality.DIMENSION_ORPHANS_SQL,
     "star_medals_by_team": quality.STAR_MEDALS_BY_TEAM_SQL,
+    "fact_day_sizes": quality.FACT_DAY_SIZES_SQL,
 }
 
 
