@@ -13,7 +13,7 @@ from starload.plans.dimensions import dimension_table, load_dimension
 from starload.plans.facts import batch_grains, fact_table, in_business_terms
 from starload.plans.incremental import batch_rows, high_watermark, read_bookmark
 from starload.plans.model import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, PRIOR_GOLD_TABLES
-from starload.plans.pipeline import (adopt_prior_star, bookmark_value, current_dimensions,
+from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value, current_dimensions,
                                      current_fact, extract_to_bronze, rebuild_silver,
                                      run_incremental_load, star_in_business_terms,
                                      store_bookmark, write_silver)
@@ -23,12 +23,13 @@ from starload.sources.storage import StageStop, Warehouse
 from starload.sources.tables import SourceFolder
 
 
-def _warehouse(spark: SparkSession, data_dir: str, label: str, adopt: bool = True):
+def _warehouse(spark: SparkSession, data_dir: str, label: str, adopt: bool = True,
+               parts: tuple[str, ...] = ALL_PARTS):
     folder = SourceFolder(spark, data_dir)
     warehouse = Warehouse(spark, new_work_folder(spark, label))
     warehouse.ensure_namespaces()
     if adopt:
-        adopt_prior_star(warehouse, folder)
+        adopt_prior_star(warehouse, folder, parts)
     return warehouse, folder
 
 
@@ -39,7 +40,7 @@ def _bookmark_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the rows above the bookmark, up to the current maximum, to bronze."""
-    warehouse, folder = _warehouse(spark, data_dir, "extract")
+    warehouse, folder = _warehouse(spark, data_dir, "extract", parts=())
     source = folder.entries()
     lower = bookmark_value(warehouse)
     path = extract_to_bronze(warehouse, source, lower, high_watermark(source, above=lower))
@@ -50,7 +51,7 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the batch and replace silver with its enrichment."""
-    warehouse, folder = _warehouse(spark, data_dir, "silver")
+    warehouse, folder = _warehouse(spark, data_dir, "silver", parts=())
     source = folder.entries()
     lower = bookmark_value(warehouse)
     path = extract_to_bronze(warehouse, source, lower, high_watermark(source, above=lower))
@@ -72,7 +73,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimension_load(spark: SparkSession, data_dir: str, spec) -> DataFrame:
-    warehouse, folder = _warehouse(spark, data_dir, f"load-{spec.table}")
+    warehouse, folder = _warehouse(spark, data_dir, f"load-{spec.table}", parts=(spec.name,))
     silver = silver_rows(batch_rows(folder.entries(), bookmark_value(warehouse), None))
     version = load_dimension(warehouse, silver, spec)
     return dimension_table(warehouse, spec).read(version)
@@ -141,7 +142,8 @@ def bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four dimensions from one batch and audit the keys issued."""
-    warehouse, folder = _warehouse(spark, data_dir, "key-audit")
+    warehouse, folder = _warehouse(spark, data_dir, "key-audit",
+                                   parts=tuple(d.name for d in DIMENSIONS))
     before = current_dimensions(warehouse)
     silver = silver_rows(batch_rows(folder.entries(), bookmark_value(warehouse), None))
     for spec in DIMENSIONS:

@@ -64,13 +64,20 @@ def star_in_business_terms(warehouse: Warehouse) -> DataFrame:
     return in_business_terms(current_fact(warehouse), current_dimensions(warehouse))
 
 
-def adopt_prior_star(warehouse: Warehouse, folder: SourceFolder) -> None:
-    """Take over the bookmark, dimensions and fact of an earlier load."""
+ALL_PARTS = tuple(d.name for d in DIMENSIONS) + ("fact",)
+
+
+def adopt_prior_star(warehouse: Warehouse, folder: SourceFolder,
+                     parts: tuple[str, ...] = ALL_PARTS) -> None:
+    """Take over the bookmark and the named dimensions (and the fact) of an
+    earlier load; the copies run as concurrent jobs."""
     warehouse.ensure_namespaces()
     tasks = [lambda spec=spec: adopt_dimension(
-        warehouse, folder.gold(PRIOR_GOLD_TABLES[spec.name]), spec) for spec in DIMENSIONS]
-    tasks.append(lambda: adopt_fact(warehouse, folder.gold(PRIOR_GOLD_TABLES["fact"])))
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        warehouse, folder.gold(PRIOR_GOLD_TABLES[spec.name]), spec)
+        for spec in DIMENSIONS if spec.name in parts]
+    if "fact" in parts:
+        tasks.append(lambda: adopt_fact(warehouse, folder.gold(PRIOR_GOLD_TABLES["fact"])))
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         for future in [pool.submit(task) for task in tasks]:
             future.result()
     previous = read_bookmark(folder.marks())
