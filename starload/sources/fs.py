@@ -25,6 +25,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the entries that match ``pattern``
+    (one listing call, e.g. ``table/v*/_SUCCESS`` gives committed versions)."""
+    fs, hpath = _resolve(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(status.getPath().getParent().getName() for status in found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it if present (used for markers)."""
     fs, hpath = _resolve(spark, path)

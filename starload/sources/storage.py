@@ -34,15 +34,9 @@ class VersionedTable:
         self.schema_ddl = schema_ddl
 
     def _versions(self, committed_only: bool) -> list[int]:
-        found = []
-        for name in fs.list_children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if not m:
-                continue
-            if committed_only and not fs.exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
-                continue
-            found.append(int(m.group(1)))
-        return sorted(found)
+        names = (fs.glob_parents(self.spark, f"{self.path}/v*/{SUCCESS}") if committed_only
+                 else fs.list_children(self.spark, self.path))
+        return sorted(int(m.group(1)) for m in map(_VERSION.match, names) if m)
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
