@@ -50,8 +50,9 @@ def approx_median_age_by_event(entries: DataFrame) -> DataFrame:
                  .alias("median_age")))
 
 
-# Labels above this share of all medal rows are reported; the contractual
-# band is (1%, 2%], and the midpoint keeps clear of both edges.
+# Labels above this share of all medal rows are reported. Labels above 2%
+# must be reported and labels at or below 1% must not; the midpoint keeps
+# clear of both edges.
 HEAVY_HITTER_SHARE = 0.015
 
 
