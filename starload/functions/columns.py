@@ -26,11 +26,10 @@ def bmi(weight: Column | str = "weight", height: Column | str = "height") -> Col
 
 def medal_colour(medal: Column | str = "medal") -> Column:
     """'Gold', 'Silver' or 'Bronze' when the text, trimmed and lower-cased,
-    is that word; NULL otherwise (so 'NA' and NULL give NULL)."""
-    folded = F.lower(F.trim(_col(medal)))
-    return (F.when(folded == "gold", F.lit("Gold"))
-            .when(folded == "silver", F.lit("Silver"))
-            .when(folded == "bronze", F.lit("Bronze")))
+    is that word; NULL otherwise (so 'NA' and NULL give NULL). One map
+    lookup, so the normalised text is computed once per row."""
+    colours = F.create_map(*[F.lit(x) for m in MEDAL_PRIORITY for x in (m.lower(), m)])
+    return F.try_element_at(colours, F.lower(F.trim(_col(medal))))
 
 
 def medal_choice_key(medal: Column | str = "medal") -> Column:

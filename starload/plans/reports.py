@@ -184,8 +184,9 @@ def entry_grains(entries: DataFrame) -> DataFrame:
 
 
 def _colour_counts(grains: DataFrame, *keys) -> DataFrame:
-    colour = medal_colour("medal")
-    counted = grains.where(colour.isNotNull()).groupBy(*keys).agg(
+    coloured = grains.withColumn("_colour", medal_colour("medal"))
+    colour = F.col("_colour")
+    counted = coloured.where(colour.isNotNull()).groupBy(*keys).agg(
         F.count(F.when(colour == "Gold", 1)).alias("gold"),
         F.count(F.when(colour == "Silver", 1)).alias("silver"),
         F.count(F.when(colour == "Bronze", 1)).alias("bronze"))
@@ -267,8 +268,9 @@ GROUP BY id, Date_ID, event, team HAVING count(*) > 1
 
 def medals_by_sport_year(entries: DataFrame) -> DataFrame:
     """Medal rows per (Year, sport) over distinct rows, by colour."""
-    colour = medal_colour("medal")
-    return (entries.distinct().where(colour.isNotNull()).groupBy("Year", "sport")
+    coloured = entries.distinct().withColumn("_colour", medal_colour("medal"))
+    colour = F.col("_colour")
+    return (coloured.where(colour.isNotNull()).groupBy("Year", "sport")
             .agg(F.count(F.when(colour == "Gold", 1)).alias("gold"),
                  F.count(F.when(colour == "Silver", 1)).alias("silver"),
                  F.count(F.when(colour == "Bronze", 1)).alias("bronze")))
