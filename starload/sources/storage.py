@@ -122,6 +122,7 @@ class PartitionedTable:
         in that many separate commits; a restart repeats them all from the
         same staged copy."""
         if values is None:
+            # Partition values (days for the fact): bounded metadata, not rows.
             values = [r[0] for r in
                       staged.select(self.partition_column).distinct().collect()]
         values.sort(key=lambda v: (v is None, v))

@@ -11,6 +11,8 @@ sink is exactly-once together with the checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +44,18 @@ def upsert_micro_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int) ->
     silver = silver_rows(rows).where(F.col("Date_ID").isNotNull()).checkpoint(eager=True)
     if silver.limit(1).count() == 0:
         return
-    dims = {}
-    for spec in DIMENSIONS:
+    def upsert(spec: DimensionSpec) -> DataFrame:
         table = streaming_dimension(warehouse, spec)
         current = table.read_or_empty()
         candidates = latest_candidates(silver, spec, keep_version=True).checkpoint(eager=True)
         target = conform(current, spec, keep=(VERSION,))
         version = table.write(scd1_upsert(target, candidates, spec,
                                           candidate_rows=candidates.count(), versioned=True))
-        dims[spec.name] = table.read(version).drop(VERSION)
+        return table.read(version).drop(VERSION)
+
+    # The four dimensions are independent: upsert them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        dims = dict(zip((spec.name for spec in DIMENSIONS), pool.map(upsert, DIMENSIONS)))
     # The staging folder is named by the batch number, so a batch run again
     # after a failure reuses a complete staged copy of its fact partitions.
     load_fact(warehouse, silver, dims, run_id=f"stream-batch-{batch_id:010d}", combine=True)
