@@ -15,8 +15,7 @@ from starload.operators.joins import key_lookup, size_checked_broadcast, star_ke
 from starload.operators.merge import fact_grains, fact_upsert
 from starload.plans.model import GAMES_FACT, FactSpec
 from starload.plans.quality import key_to_business_key
-from starload.sources import fs
-from starload.sources.storage import SUCCESS, PartitionedTable, Warehouse, balanced_layout
+from starload.sources.storage import PartitionedTable, Warehouse
 
 FACT_DDL = ("medal string, dim_athlete_key bigint, dim_date_key bigint, "
             "dim_event_key bigint, dim_country_key bigint")
@@ -48,40 +47,25 @@ def batch_grains(silver: DataFrame, dims: dict[str, DataFrame],
 
 
 def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame],
-              run_id: str, spec: FactSpec = GAMES_FACT, groups: int = 1,
+              spec: FactSpec = GAMES_FACT, groups: int = 1,
               stop_after_groups: int | None = None, combine: bool = False) -> None:
     """Upsert the batch's grains into the fact.
 
-    The merged content of every touched partition is first staged under the
-    run's folder; the live table is then overwritten partition by partition
-    from that copy. A restart of the same run reuses a complete staged copy,
-    so a partition lost half-way through the overwrite is restored from it."""
-    spark = warehouse.spark
+    Only the day partitions the batch touches are read; their merged
+    content is written as a new committed version of exactly those days, so
+    the untouched days are neither read nor rewritten, and nothing is
+    overwritten: a stopped or crashed write leaves the previous copies
+    current, and running the stage again gives the same result."""
     table = fact_table(warehouse, spec)
-    staged_path = warehouse.staging_path(run_id, spec.table)
-    if not table.exists():
-        # First creation: nothing stored can be lost, so write directly.
-        grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
-        table.replace_partitions(grains.select(*spec.stored_columns), groups=groups,
-                                 stop_after_groups=stop_after_groups)
-        warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
-        return
-    touched = None
-    if not fs.exists(spark, f"{staged_path}/{SUCCESS}"):
-        grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
-        # Touched partitions: one per competition day of the batch, so the
-        # list is bounded by the calendar, not by the data.
-        touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
-        stored = table.read_partitions(touched)
-        merged = fact_upsert(stored, grains, spec, combine=combine)
-        bound = stored.count() + grains.count()
-        (balanced_layout(merged, PARTITION_COLUMN, rows=bound).write.mode("errorifexists")
-         .partitionBy(PARTITION_COLUMN).parquet(staged_path))
-    staged = (spark.read.schema(FACT_DDL).option("basePath", staged_path)
-              .parquet(staged_path).select(*spec.stored_columns))
-    table.replace_partitions(staged, values=touched, groups=groups,
-                             stop_after_groups=stop_after_groups)
-    warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
+    grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
+    # Touched partitions: one per competition day of the batch, so the list
+    # is bounded by the calendar, not by the data.
+    touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
+    stored = table.read_partitions(touched)
+    merged = fact_upsert(stored, grains, spec, combine=combine)
+    table.write_partitions(merged, values=touched, rows=stored.count() + grains.count(),
+                           groups=groups, stop_after_groups=stop_after_groups)
+    warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
 
 
 def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES_FACT) -> None:
@@ -89,9 +73,8 @@ def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES
     table = fact_table(warehouse, spec)
     typed = existing.select(*[F.col(c).cast(t.split()[1]).alias(c) for c, t in
                               zip(spec.stored_columns, FACT_DDL.split(", "))])
-    (balanced_layout(typed, PARTITION_COLUMN).write.mode("errorifexists")
-     .partitionBy(PARTITION_COLUMN).parquet(table.path))
-    warehouse.register(warehouse.gold_schema, spec.table, table.path, PARTITION_COLUMN)
+    table.write_partitions(typed, rows=existing.count())
+    warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
 
 
 def in_business_terms(fact: DataFrame, dims: dict[str, DataFrame],

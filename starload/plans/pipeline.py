@@ -186,7 +186,7 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
             finish(spec.table, version)
     dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in DIMENSIONS}
     if "fact" not in done:
-        load_fact(warehouse, silver, dims, run_id, groups=fact_groups,
+        load_fact(warehouse, silver, dims, groups=fact_groups,
                   stop_after_groups=stop_in_fact_after_groups)
         finish("fact", True)
     if advance and "bookmark" not in done:

@@ -35,6 +35,15 @@ def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the entries matching ``pattern`` (one listing call)."""
+    fs, hpath = _resolve(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(status.getPath().toString() for status in found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it if present (used for markers)."""
     fs, hpath = _resolve(spark, path)

@@ -6,9 +6,9 @@
   visible, a reader never sees a half-replaced table, and nothing a plan is
   reading is overwritten. Existence is decided from storage, not from the
   session catalog.
-* ``PartitionedTable``: one Parquet folder partitioned by a column (the
-  fact by its date key); an upsert replaces only the partitions it touches,
-  with dynamic partition overwrite, from a staged copy.
+* ``PartitionedTable``: a table partitioned by a column (the fact by its
+  date key), copy-on-write per partition: an upsert writes new copies of
+  only the partitions it touches, in a new committed version folder.
 * ``Warehouse``: the folder layout of one star (bronze, silver, gold,
   control) plus catalog registration of its tables.
 """
@@ -80,6 +80,13 @@ class VersionedTable:
 
 
 class PartitionedTable:
+    """A table partitioned by one column, stored copy-on-write per
+    partition: every write lands in a new folder ``version=N`` holding only
+    the partitions it rewrites (committed by ``_SUCCESS``), and a partition's
+    current content is its copy in the highest committed version holding
+    it. Nothing is overwritten or deleted, a crashed write is never visible,
+    and readers open exactly the current partition folders by path."""
+
     def __init__(self, spark: SparkSession, path: str, partition_column: str,
                  schema_ddl: str, column_order: tuple[str, ...]):
         self.spark = spark
@@ -88,63 +95,79 @@ class PartitionedTable:
         self.schema_ddl = schema_ddl
         self.column_order = column_order
 
+    def _committed(self) -> list[int]:
+        names = fs.glob_parents(self.spark, f"{self.path}/version=*/{SUCCESS}")
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+    def _all_versions(self) -> list[int]:
+        names = fs.list_children(self.spark, self.path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+    def current_folders(self) -> dict[str, str]:
+        """partition folder name (``col=value``) -> path of its current copy."""
+        committed = set(self._committed())
+        current: dict[str, tuple[int, str]] = {}
+        for folder in fs.glob_paths(self.spark, f"{self.path}/version=*/{self.partition_column}=*"):
+            version_dir, name = folder.rstrip("/").rsplit("/", 2)[-2:]
+            version = int(version_dir.split("=", 1)[1])
+            if version in committed and version >= current.get(name, (-1, ""))[0]:
+                current[name] = (version, folder)
+        return {name: path for name, (_, path) in current.items()}
+
     def exists(self) -> bool:
-        return fs.exists(self.spark, f"{self.path}/{SUCCESS}")
+        return bool(self._committed())
+
+    def folder_name(self, value) -> str:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.partition_column}={text}"
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema_ddl).select(*self.column_order)
+        return (self.spark.read.schema(f"{self.schema_ddl}, version int")
+                .option("basePath", self.path).parquet(*paths).select(*self.column_order))
 
     def read(self) -> DataFrame:
-        return (self.spark.read.schema(self.schema_ddl).option("basePath", self.path)
-                .parquet(self.path).select(*self.column_order))
+        return self._read_paths(sorted(self.current_folders().values()))
 
     def read_or_empty(self) -> DataFrame:
-        if self.exists():
-            return self.read()
-        return self.spark.createDataFrame([], self.schema_ddl).select(*self.column_order)
-
-    def partition_path(self, value) -> str:
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        return f"{self.path}/{self.partition_column}={text}"
+        return self.read()
 
     def read_partitions(self, values: list) -> DataFrame:
-        """Only the partitions holding ``values`` (NULL included). Their
-        folders are opened by path, so the other partitions of the table are
-        not even listed."""
-        paths = [p for p in (self.partition_path(v) for v in values)
-                 if fs.exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema_ddl).select(*self.column_order)
-        return (self.spark.read.schema(self.schema_ddl).option("basePath", self.path)
-                .parquet(*paths).select(*self.column_order))
-
-    def replace_partitions(self, staged: DataFrame, values: list | None = None,
-                           groups: int = 1, stop_after_groups: int | None = None) -> None:
-        """Overwrite exactly the partitions ``staged`` holds (``values``, when
-        the caller knows them). With ``groups`` > 1 the partitions are written
-        in that many separate commits; a restart repeats them all from the
-        same staged copy."""
+        """Only the current copies of the partitions holding ``values``."""
+        current = self.current_folders()
+        wanted = {self.folder_name(v) for v in values}
+        return self._read_paths(sorted(p for n, p in current.items() if n in wanted))
+
+    def write_partitions(self, df: DataFrame, values: list | None = None,
+                         rows: int | None = None, groups: int = 1,
+                         stop_after_groups: int | None = None) -> None:
+        """Write the partitions ``df`` holds as new current copies. With
+        ``groups`` > 1 they are committed in that many versions; a stopped
+        write leaves earlier groups committed and later ones untouched."""
         if values is None:
             # Partition values (days for the fact): bounded metadata, not rows.
-            values = [r[0] for r in
-                      staged.select(self.partition_column).distinct().collect()]
-        values.sort(key=lambda v: (v is None, v))
+            values = [r[0] for r in df.select(self.partition_column).distinct().collect()]
+        values = sorted(values, key=lambda v: (v is None, v))
         chunks = [values[i::groups] for i in range(groups)] if groups > 1 else [values]
         for done, chunk in enumerate(chunks):
             if not chunk:
                 continue
-            c = F.col(self.partition_column)
-            present = [v for v in chunk if v is not None]
-            cond = c.isin(present) if present else F.lit(False)
-            if any(v is None for v in chunk):
-                cond = cond | c.isNull()
-            part = staged.where(cond) if groups > 1 else staged
-            (balanced_layout(part.select(*self.column_order), self.partition_column)
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_column).parquet(self.path))
+            part = df
+            if groups > 1:
+                c = F.col(self.partition_column)
+                present = [v for v in chunk if v is not None]
+                cond = c.isin(present) if present else F.lit(False)
+                if any(v is None for v in chunk):
+                    cond = cond | c.isNull()
+                part = df.where(cond)
+            existing = self._all_versions()
+            version = (existing[-1] if existing else 0) + 1
+            (balanced_layout(part.select(*self.column_order), self.partition_column, rows)
+             .write.mode("errorifexists").partitionBy(self.partition_column)
+             .parquet(f"{self.path}/version={version}"))
             if stop_after_groups is not None and done + 1 >= stop_after_groups:
                 raise StageStop(f"stopped after {done + 1} partition group(s)")
-        # Dynamic overwrite commits through a staging folder and leaves no
-        # marker at the root, so mark the table as committed ourselves.
-        fs.write_text(self.spark, f"{self.path}/{SUCCESS}", "")
 
 
 ROWS_PER_FILE_CONF = "spark.starload.rowsPerFile"
@@ -179,10 +202,9 @@ class Warehouse:
         bronze/from=<lower bound>/vNNNNNNNN   one folder per extracted batch
         silver/vNNNNNNNN                      the enriched current batch
         gold/<table>/vNNNNNNNN                dimensions
-        gold/fact_tbl/<key>=<value>/          the fact, partitioned
+        gold/fact_tbl/version=N/<key>=<value>/  the fact, copy-on-write per day
         control/bookmark/vNNNNNNNN            the bookmark (one row)
         control/runs/<run id>.json            bounds and progress of a run
-        staging/<run id>/                     staged fact partitions
     """
 
     def __init__(self, spark: SparkSession, root: str, silver_schema: str = "silver",
@@ -204,9 +226,6 @@ class Warehouse:
     def run_state_path(self, run_id: str) -> str:
         return f"{self.root}/control/runs/{run_id}.json"
 
-    def staging_path(self, run_id: str, name: str) -> str:
-        return f"{self.root}/staging/{run_id}/{name}"
-
     def save_run_state(self, run_id: str, state: dict) -> None:
         fs.write_text(self.spark, self.run_state_path(run_id), json.dumps(state, sort_keys=True))
 
@@ -225,6 +244,22 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` "
                            f"LOCATION '{self.root}/{name}'")
 
+    def register_partitioned(self, namespace: str, name: str, table: "PartitionedTable") -> None:
+        """Expose the current copies of a copy-on-write table as catalog view
+        ``namespace.name`` over its storage folder (a convenience for SQL
+        users: the loads read the table from storage)."""
+        terms = []
+        for folder_name, path in sorted(table.current_folders().items()):
+            version = int(path.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1])
+            value = folder_name.split("=", 1)[1]
+            key = (f"`{table.partition_column}` IS NULL" if value == "__HIVE_DEFAULT_PARTITION__"
+                   else f"`{table.partition_column}` = {value}")
+            terms.append(f"(version = {version} AND {key})")
+        where = " OR ".join(terms) if terms else "false"
+        cols = ", ".join(f"`{c}`" for c in table.column_order)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {cols} "
+                       f"FROM parquet.`{table.path}` WHERE {where}")
+
     def register(self, namespace: str, table: str, path: str,
                  partition_column: str | None = None) -> None:
         """Point catalog table ``namespace.table`` at ``path``. A convenience

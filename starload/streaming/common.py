@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from starload.sources import fs
+from starload.sources.storage import SUCCESS
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -13,17 +16,30 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder. A micro-batch that
-    is run again after a failure rewrites the same folder, so each batch is
-    stored exactly once whatever the number of attempts."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    """Write one micro-batch's output under its own folder, as a new attempt
+    committed by ``_SUCCESS``. A micro-batch run again after a failure finds
+    its committed copy and writes nothing (a replayed batch reads the same
+    files, so its output is the same); an uncommitted attempt is ignored by
+    readers and never overwritten."""
+    spark = df.sparkSession
+    folder = batch_folder(root, batch_id)
+    if fs.glob_paths(spark, f"{folder}/attempt=*/{SUCCESS}"):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
-    """Every micro-batch folder written so far, with its batch number."""
-    if not fs.list_children(spark, root):
+    """Every micro-batch stored so far (one committed attempt each), with its
+    batch number."""
+    chosen: dict[str, str] = {}
+    for marker in fs.glob_paths(spark, f"{root}/batch=*/attempt=*/{SUCCESS}"):
+        attempt = marker.rsplit("/", 1)[0]
+        batch = attempt.rsplit("/", 2)[-2]
+        chosen[batch] = min(chosen.get(batch, attempt), attempt)
+    if not chosen:
         return spark.createDataFrame([], schema_ddl + ", batch bigint")
-    return spark.read.schema(schema_ddl + ", batch bigint").parquet(root)
+    return (spark.read.schema(schema_ddl + ", batch bigint, attempt string")
+            .option("basePath", root).parquet(*sorted(chosen.values())).drop("attempt"))
 
 
 def file_stream(spark: SparkSession, path: str, schema_ddl: str,

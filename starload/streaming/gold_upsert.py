@@ -56,9 +56,7 @@ def upsert_micro_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int) ->
     # The four dimensions are independent: upsert them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         dims = dict(zip((spec.name for spec in DIMENSIONS), pool.map(upsert, DIMENSIONS)))
-    # The staging folder is named by the batch number, so a batch run again
-    # after a failure reuses a complete staged copy of its fact partitions.
-    load_fact(warehouse, silver, dims, run_id=f"stream-batch-{batch_id:010d}", combine=True)
+    load_fact(warehouse, silver, dims, combine=True)
 
 
 def gold_upsert_stream(spark: SparkSession, landing: str, checkpoint: str,
