@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starload.operators.joins import key_lookup, size_checked_broadcast, star_key_join
 from starload.operators.merge import latest_candidates, null_safe_keys
 from starload.plans.dimensions import conform
-from starload.plans.facts import batch_grains
 from starload.plans.model import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, GAMES_FACT
 from starload.plans.silver import silver_rows
 
@@ -156,7 +155,3 @@ def key_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> Data
             kept.scalar().alias("kept_keys")))
     return reduce(DataFrame.unionByName, parts)
 
-
-__all__ = ["batch_grains", "bookmark_skipped_rows", "grain_split", "key_audit",
-           "new_business_keys", "null_business_key_rows", "scd1_change_report",
-           "source_gold_reconcile"]

@@ -24,8 +24,9 @@ from starload.plans.facts import adopt_fact, fact_table, in_business_terms, load
 from starload.plans.incremental import (BOOKMARK_DDL, advance_bookmark, batch_rows,
                                         bookmark_frame, high_watermark, read_bookmark,
                                         stored_bookmark)
-from starload.plans.model import DIMENSIONS, GAMES_FACT, PRIOR_GOLD_TABLES, SILVER_COLUMNS
+from starload.plans.model import DIMENSIONS, PRIOR_GOLD_TABLES, SILVER_COLUMNS
 from starload.plans.silver import silver_layout, silver_rows
+from starload.sources import fs
 from starload.sources.storage import StageStop, VersionedTable, Warehouse
 from starload.sources.tables import SourceFolder
 
@@ -107,13 +108,15 @@ def write_silver(warehouse: Warehouse, bronze: DataFrame, global_sort: bool = Fa
 
 
 def bronze_batches(warehouse: Warehouse) -> list[str]:
-    """Current version of every bronze batch landed so far."""
-    from starload.sources import fs
+    """The current version of every bronze batch landed so far (a replayed
+    batch lands a new version of its folder, which supersedes the old one)."""
     paths = []
     for name in fs.list_children(warehouse.spark, warehouse.bronze_root()):
         if name.startswith("from="):
             table = VersionedTable(warehouse.spark, f"{warehouse.bronze_root()}/{name}")
-            paths.extend(table.version_path(v) for v in table._versions(committed_only=True))
+            current = table.current_path()
+            if current is not None:
+                paths.append(current)
     return paths
 
 
@@ -217,9 +220,3 @@ def bookmark_value(warehouse: Warehouse) -> str | None:
 def bookmark_rows(warehouse: Warehouse) -> DataFrame:
     return bookmark_table(warehouse).read_or_empty().select(F.col("last_load"))
 
-
-__all__ = ["GAMES_FACT", "RunSummary", "STAGES", "StageStop", "adopt_prior_star",
-           "bookmark_rows", "bookmark_value", "current_dimensions", "current_fact",
-           "extract_to_bronze", "load_batch_dimensions", "rebuild_silver",
-           "run_incremental_load", "star_in_business_terms", "store_bookmark",
-           "write_silver"]

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions import bmi, fold_text
+from starload.functions import fold_text
 from starload.operators.joins import size_checked_broadcast
 from starload.plans.model import (ATHLETE, COUNTRY, DATE, EVENT, SOURCE_COLUMNS,
                                   SOURCE_SCHEMA, DimensionSpec)

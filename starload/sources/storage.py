@@ -38,6 +38,9 @@ class VersionedTable:
                  else fs.list_children(self.spark, self.path))
         return sorted(int(m.group(1)) for m in map(_VERSION.match, names) if m)
 
+    def committed_versions(self) -> list[int]:
+        return self._versions(committed_only=True)
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
 
