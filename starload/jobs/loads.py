@@ -188,7 +188,12 @@ def backfill_range(spark: SparkSession, data_dir: str, lower: str = "DT00100") -
 
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the incremental load one competition day at a time."""
+    """Repeat the incremental load one competition day at a time, each run
+    bounded above by the next remaining day, and report each run.
+
+    The loop is over runs, not rows: each run is a full distributed load,
+    the day list is bounded by the calendar, and the bookmark advances after
+    every run, so a stopped catch-up resumes from the stored bookmark."""
     warehouse, folder = _warehouse(spark, data_dir, "catch-up")
     source = folder.entries()
     start = bookmark_value(warehouse)
