@@ -228,7 +228,9 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
                 table = pd.DataFrame(rows, columns=["page_id", "record_type", "payload", "refers_to"])
                 yield table.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return places.repartition("file").sortWithinPartitions("file", "start").mapInPandas(
+    # A fixed number of tasks: the places are few bytes, but each stands for a record to read.
+    tasks = 4 * places.sparkSession.sparkContext.defaultParallelism
+    return places.repartitionByRange(tasks, "file", "start").sortWithinPartitions("file", "start").mapInPandas(
         read, "page_id long, record_type string, payload binary, refers_to long")
 
 
