@@ -162,17 +162,16 @@ def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run part-way through the fact overwrite, then finish it from a
-    new session that only sees storage."""
+    """Stop a run once the fact is written but the bookmark is not, then finish
+    it from a new session that only sees storage."""
     warehouse, folder = _warehouse(spark, data_dir, "restart")
     try:
-        run_incremental_load(warehouse, folder.entries(), fact_groups=4,
-                             stop_in_fact_after_groups=1)
+        run_incremental_load(warehouse, folder.entries(), stop_after="fact")
     except StageStop:
         pass
     fresh = spark.newSession()
     resumed = Warehouse(fresh, warehouse.root)
-    run_incremental_load(resumed, SourceFolder(fresh, data_dir).entries(), fact_groups=4)
+    run_incremental_load(resumed, SourceFolder(fresh, data_dir).entries())
     return star_in_business_terms(resumed)
 
 

@@ -1,8 +1,8 @@
 """Joins: size-checked broadcast, key lookups against dimensions, and the
 star join that swaps business keys for surrogate keys.
 
-A side is broadcast only after its row count is checked against a bound
-(``spark.starload.broadcastMaxRows``, default 2,000,000); beyond it the join
+A side is broadcast only after its size (row count times row width) is checked
+against ``spark.starload.broadcastMaxBytes`` (default 256 MiB); beyond it the join
 stays a shuffle join, where adaptive execution splits skewed partitions.
 """
 
@@ -11,26 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS_CONF = "spark.starload.broadcastMaxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES_CONF = "spark.starload.broadcastMaxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Bytes allowed for a text value: the longest names have about 110 characters.
+TEXT_BYTES = 128
+VALUE_BYTES = 8
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF,
-                                        str(DEFAULT_BROADCAST_MAX_ROWS)))
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """Whether ``rows`` rows of ``df``'s columns stay within the broadcast limit."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_MAX_BYTES_CONF, str(DEFAULT_BROADCAST_MAX_BYTES)))
+    width = sum(TEXT_BYTES if kind == "string" else VALUE_BYTES for _, kind in df.dtypes)
+    return rows * width <= limit
 
 
-def size_checked_broadcast(df: DataFrame, bounded_by: DataFrame | None = None,
-                           max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``bounded_by`` (default ``df`` itself, usually
-    the stored table ``df`` derives from) holds at most ``max_rows`` rows;
-    otherwise ``df`` unchanged, so the join plans as a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows."""
-    limit = max_rows if max_rows is not None else broadcast_limit(df)
+def size_checked_broadcast(df: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is small enough, judged by the row count of
+    ``bounded_by`` (default ``df`` itself, usually the stored table ``df``
+    derives from); otherwise ``df`` unchanged, so the join plans as a shuffle
+    join."""
     source = bounded_by if bounded_by is not None else df
-    rows = source.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, source.count()) else df
 
 
 def key_lookup(dim: DataFrame, stored_key: str, surrogate_key: str) -> DataFrame:

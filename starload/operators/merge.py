@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import best_medal, bmi
 from starload.operators.aggregates import max_surrogate_key
-from starload.operators.joins import broadcast_limit
+from starload.operators.joins import fits_broadcast
 from starload.operators.keys import assign_dense_keys
 from starload.plans.model import DimensionSpec, FactSpec
 
@@ -58,7 +58,7 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
         values.append(VERSION)
     if candidate_rows is None:
         candidate_rows = candidates.count()
-    small = candidate_rows <= broadcast_limit(candidates)
+    small = fits_broadcast(candidates, candidate_rows)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -81,7 +81,7 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
                .distinct())
     fresh = candidates.join(side(matched), key, "left_anti")
     start = max_surrogate_key(target, sk)
-    keyed = assign_dense_keys(fresh, [key], sk, start, row_bound=candidate_rows)
+    keyed = assign_dense_keys(fresh, [key], sk, start)
     columns = [*spec.stored_columns, *([VERSION] if versioned else [])]
     return existing.select(*columns).unionByName(keyed.select(*columns))
 

@@ -1,37 +1,38 @@
-"""Approximate reports: HyperLogLog++ distinct counts and Greenwald-Khanna
+"""Approximate reports: HyperLogLog distinct counts and Greenwald-Khanna
 quantiles, both mergeable per-task sketches of bounded size, so one group
 holding a large share of rows is summarised on the map side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import bmi, medal_colour
 
-# Relative standard deviation of the distinct-count sketches: well inside a
-# 5% bound on every group.
-DISTINCT_RSD = 0.01
+# Registers (as a power of two) of the distinct-count sketches. Small groups
+# are counted exactly, large ones within about 1%.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct_estimate(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(DISTINCT_LG_K))).cast("double")
+
+
 def approx_athletes_per_team(entries: DataFrame) -> DataFrame:
     return (entries.groupBy(F.col("team").alias("country"))
-            .agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double")
-                 .alias("athletes_estimate")))
+            .agg(_distinct_estimate("id").alias("athletes_estimate")))
 
 
 def approx_events_per_sport(entries: DataFrame) -> DataFrame:
     return (entries.where(F.col("sport").isNotNull()).groupBy("sport")
-            .agg(F.approx_count_distinct("event", DISTINCT_RSD).cast("double")
-                 .alias("events_estimate")))
+            .agg(_distinct_estimate("event").alias("events_estimate")))
 
 
 def approx_daily_athletes(entries: DataFrame) -> DataFrame:
     return (entries.where(F.col("Date_ID").isNotNull()).groupBy("Date_ID")
-            .agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double")
-                 .alias("athletes_estimate")))
+            .agg(_distinct_estimate("id").alias("athletes_estimate")))
 
 
 def approx_bmi_quantiles_by_sport(entries: DataFrame) -> DataFrame:

@@ -47,8 +47,7 @@ def batch_grains(silver: DataFrame, dims: dict[str, DataFrame],
 
 
 def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame],
-              spec: FactSpec = GAMES_FACT, groups: int = 1,
-              stop_after_groups: int | None = None, combine: bool = False) -> None:
+              spec: FactSpec = GAMES_FACT, combine: bool = False) -> None:
     """Upsert the batch's grains into the fact.
 
     Only the day partitions the batch touches are read; their merged
@@ -63,8 +62,7 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
     touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
     stored = table.read_partitions(touched)
     merged = fact_upsert(stored, grains, spec, combine=combine)
-    table.write_partitions(merged, values=touched, rows=stored.count() + grains.count(),
-                           groups=groups, stop_after_groups=stop_after_groups)
+    table.write_partitions(merged)
     warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
 
 
@@ -73,7 +71,7 @@ def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES
     table = fact_table(warehouse, spec)
     typed = existing.select(*[F.col(c).cast(t.split()[1]).alias(c) for c, t in
                               zip(spec.stored_columns, FACT_DDL.split(", "))])
-    table.write_partitions(typed, rows=existing.count())
+    table.write_partitions(typed)
     warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
 
 

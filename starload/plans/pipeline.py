@@ -140,15 +140,13 @@ def _pending(warehouse: Warehouse, lower, upper, advance: bool) -> dict | None:
 
 def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN,
                          upper: str | None = None, advance: bool = True,
-                         stop_after: str | None = None, fact_groups: int = 1,
-                         stop_in_fact_after_groups: int | None = None) -> RunSummary:
+                         stop_after: str | None = None) -> RunSummary:
     """Load the batch above the bookmark (or ``lower < Date_ID <= upper``
     when given) into bronze, silver, the dimensions and the fact, then
     advance the bookmark to the upper bound (unless ``advance`` is False).
 
-    ``stop_after`` names a stage after which the run raises ``StageStop``;
-    ``stop_in_fact_after_groups`` stops inside the fact overwrite. Both
-    exist for restart drills."""
+    ``stop_after`` names a stage after which the run raises ``StageStop``,
+    for restart drills."""
     spark = warehouse.spark
     warehouse.ensure_namespaces()
     marks = bookmark_table(warehouse)
@@ -189,8 +187,7 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
             finish(spec.table, version)
     dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in DIMENSIONS}
     if "fact" not in done:
-        load_fact(warehouse, silver, dims, groups=fact_groups,
-                  stop_after_groups=stop_in_fact_after_groups)
+        load_fact(warehouse, silver, dims)
         finish("fact", True)
     if advance and "bookmark" not in done:
         if previous is None or hi > previous:

@@ -142,57 +142,17 @@ class PartitionedTable:
         wanted = {self.folder_name(v) for v in values}
         return self._read_paths(sorted(p for n, p in current.items() if n in wanted))
 
-    def write_partitions(self, df: DataFrame, values: list | None = None,
-                         rows: int | None = None, groups: int = 1,
-                         stop_after_groups: int | None = None) -> None:
-        """Write the partitions ``df`` holds as new current copies. With
-        ``groups`` > 1 they are committed in that many versions; a stopped
-        write leaves earlier groups committed and later ones untouched."""
-        if values is None:
-            # Partition values (days for the fact): bounded metadata, not rows.
-            values = [r[0] for r in df.select(self.partition_column).distinct().collect()]
-        values = sorted(values, key=lambda v: (v is None, v))
-        chunks = [values[i::groups] for i in range(groups)] if groups > 1 else [values]
-        for done, chunk in enumerate(chunks):
-            if not chunk:
-                continue
-            part = df
-            if groups > 1:
-                c = F.col(self.partition_column)
-                present = [v for v in chunk if v is not None]
-                cond = c.isin(present) if present else F.lit(False)
-                if any(v is None for v in chunk):
-                    cond = cond | c.isNull()
-                part = df.where(cond)
-            existing = self._all_versions()
-            version = (existing[-1] if existing else 0) + 1
-            (balanced_layout(part.select(*self.column_order), self.partition_column, rows)
-             .write.mode("errorifexists").partitionBy(self.partition_column)
-             .parquet(f"{self.path}/version={version}"))
-            if stop_after_groups is not None and done + 1 >= stop_after_groups:
-                raise StageStop(f"stopped after {done + 1} partition group(s)")
-
-
-ROWS_PER_FILE_CONF = "spark.starload.rowsPerFile"
-DEFAULT_ROWS_PER_FILE = 4_000_000
-MAX_SPREAD = 64
-
-
-def balanced_layout(df: DataFrame, partition_column: str, rows: int | None = None) -> DataFrame:
-    """Lay rows out for a partitioned write: hash on the partition column
-    plus a salt from the other columns. The salt has one value per
-    ``spark.starload.rowsPerFile`` rows of the whole write (at most 64), so a
-    small write makes one file per partition value and a large one spreads a
-    busy day over several tasks instead of one. ``rows`` is the row count
-    when known (counting a Parquet read only touches file footers)."""
-    total = df.count() if rows is None else rows
-    per_file = int(df.sparkSession.conf.get(ROWS_PER_FILE_CONF, str(DEFAULT_ROWS_PER_FILE)))
-    spread = max(1, min(MAX_SPREAD, -(-total // per_file)))
-    if spread == 1:
-        return df.repartition(F.col(partition_column))
-    others = [c for c in df.columns if c != partition_column]
-    salt = F.pmod(F.xxhash64(*others), F.lit(spread))
-    return df.repartition(F.col(partition_column), salt)
+    def write_partitions(self, df: DataFrame) -> None:
+        """Write the partitions ``df`` holds as new current copies, in one
+        version: readers see all of them or, before the commit, none.
+
+        The rebalance hint sizes the files: small partitions get one each,
+        and a large one is split over several tasks."""
+        existing = self._all_versions()
+        version = (existing[-1] if existing else 0) + 1
+        (df.select(*self.column_order).hint("rebalance", F.col(self.partition_column))
+         .write.mode("errorifexists").partitionBy(self.partition_column)
+         .parquet(f"{self.path}/version={version}"))
 
 
 class StageStop(RuntimeError):

@@ -12,7 +12,7 @@ def _exact(sql):
     return {r[0]: r[1:] for r in duckdb.sql(sql).fetchall()}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_distinct_estimates_within_five_percent(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     src = f"'{folder}/entry_rows.parquet'"

@@ -65,13 +65,12 @@ def test_latest_row_wins_within_a_batch(spark, work_dir):
 
 def test_keys_do_not_depend_on_partitioning(spark):
     members = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("k"))
-    expected = {r["k"]: r["sk"] for r in assign_dense_keys(members, ["k"], "sk", 10, 10)
+    expected = {r["k"]: r["sk"] for r in assign_dense_keys(members, ["k"], "sk", 10)
                 .collect()}
     assert sorted(expected.values()) == list(range(11, 5011))
     assert [expected[k] for k in sorted(expected)] == list(range(11, 5011))
     for parts in (1, 7):
         spread = members.repartition(parts)
-        # No row bound: the distributed (range-partitioned) path.
         got = {r["k"]: r["sk"] for r in assign_dense_keys(spread, ["k"], "sk", 10).collect()}
         assert got == expected
 
@@ -149,21 +148,17 @@ def test_restart_after_any_stage_ends_as_a_clean_run(spark, work_dir):
     run_incremental_load(clean, arrivals(spark, 2))
     expected = _business(clean)
     expected_keys = _dim(clean, ATHLETE)
-    for stage in [s for s in STAGES if s != "bookmark"] + ["fact-part"]:
+    for stage in [s for s in STAGES if s != "bookmark"]:
         w = Warehouse(spark, f"{work_dir}-{stage}")
         run_incremental_load(w, arrivals(spark, 1))
         try:
-            if stage == "fact-part":
-                run_incremental_load(w, arrivals(spark, 2), fact_groups=2,
-                                     stop_in_fact_after_groups=1)
-            else:
-                run_incremental_load(w, arrivals(spark, 2), stop_after=stage)
+            run_incremental_load(w, arrivals(spark, 2), stop_after=stage)
         except StageStop:
             pass
         assert bookmark_value(w) == "DT00002"
         fresh = spark.newSession()
         resumed = Warehouse(fresh, w.root)
-        run_incremental_load(resumed, arrivals(fresh, 2), fact_groups=2)
+        run_incremental_load(resumed, arrivals(fresh, 2))
         assert bookmark_value(resumed) == "DT00003"
         assert _business(resumed) == expected, stage
         assert {k: r["dim_athlete_key"] for k, r in _dim(resumed, ATHLETE).items()} == \

@@ -1,9 +1,7 @@
 """Versioned storage: commits, invisibility of unfinished writes, no overwrites."""
 
-import pytest
-
 from starload.sources import fs
-from starload.sources.storage import PartitionedTable, StageStop, VersionedTable
+from starload.sources.storage import PartitionedTable, VersionedTable
 from starload.streaming.common import read_batches, write_batch_once
 
 DDL = "v string, day bigint"
@@ -33,12 +31,11 @@ def test_partitioned_table_is_copy_on_write(spark, work_dir):
         ("a", 1), ("b2", 2), ("n", None)]
     assert [r.v for r in table.read_partitions([2]).collect()] == ["b2"]
     assert [r.v for r in table.read_partitions([None]).collect()] == ["n"]
-    # A write stopped after its first group commits only that group.
-    with pytest.raises(StageStop):
-        table.write_partitions(spark.createDataFrame([("a3", 1), ("b3", 2)], DDL),
-                               groups=2, stop_after_groups=1)
+    # An unfinished write of several days shows none of them.
+    spark.createDataFrame([("a3",)], "v string").write.parquet(f"{work_dir}/f/version=3/_temporary/day=1")
+    spark.createDataFrame([("a3",)], "v string").write.parquet(f"{work_dir}/f/version=3/day=1")
     assert sorted((r.v, r.day) for r in table.read().collect() if r.day is not None) == [
-        ("a3", 1), ("b2", 2)]
+        ("a", 1), ("b2", 2)]
     # Earlier copies are still on storage, untouched.
     assert fs.exists(spark, f"{work_dir}/f/version=1/day=1")
 
