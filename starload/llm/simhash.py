@@ -105,11 +105,12 @@ def _links_through_neighbours(fingerprints: DataFrame, max_bits: int) -> DataFra
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) for every row of ``docs``.
+    """(doc_id, text_hash, fingerprint, root, component_id) for every row of ``docs``.
 
     component_id is the smallest document id that links of at most ``max_bits``
-    differing bits reach. Texts without words (NULL, empty, blank) have
-    fingerprint zero and are linked like any other. NULL ids are never the
+    differing bits reach; root, one of the component's fingerprints, names it
+    even where no document has an id. Texts without words (NULL, empty, blank)
+    have fingerprint zero and are linked like any other. NULL ids are never the
     smallest unless a whole component has no other."""
     prints = saved(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                                fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
@@ -117,15 +118,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     nodes = connected_components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(nodes, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = saved(rooted.join(components, "root").select("fingerprint", "component_id"), "labels")
-    return prints.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    labels = saved(rooted.join(components, "root").select("fingerprint", "root", "component_id"), "labels")
+    return prints.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest
     doc_id stays (of equal ids, one row)."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = saved(groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    kept = saved(groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
                  .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "kept")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash"))
     return (rows.join(kept, F.col("key_id").eqNullSafe(F.col("first_id")) & (F.col("key_hash") == F.col("first_hash")), "left_semi")

@@ -60,6 +60,12 @@ def test_one_of_each_group_stays(spark):
     assert 2 not in {r.doc_id for r in kept.collect()}
 
 
+def test_different_documents_without_ids_stay(spark):
+    docs = documents(spark, [prose(1, 300), prose(2, 300), prose(2, 300)]).selectExpr(
+        "CAST(NULL AS long) AS doc_id", "text", "lang", "source", "n_chars", "row", "fingerprint")
+    assert sorted(r.text for r in simhash.keep_one_of_each(docs).collect()) == sorted([prose(1, 300), prose(2, 300)])
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     groups = simhash.near_duplicate_groups(docs).collect()
