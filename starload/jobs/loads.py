@@ -5,6 +5,8 @@ resulting table read back from storage."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value
                                      current_fact, extract_to_bronze, rebuild_silver,
                                      run_incremental_load, star_in_business_terms,
                                      store_bookmark, write_silver)
+from starload.plans.repair import merge_duplicate_members as repair_star
 from starload.plans.silver import silver_rows
+from starload.plans.strict import strict_incremental_load
+from starload.plans.wide import wide_entries
 from starload.session import new_work_folder
 from starload.sources.storage import StageStop, Warehouse
 from starload.sources.tables import SourceFolder
@@ -124,6 +129,30 @@ def first_load_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_table(warehouse, ATHLETE).read(version)
 
 
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batch only if its rows do not conflict; the conflicts found."""
+    warehouse, folder = _warehouse(spark, data_dir, "strict")
+    return strict_incremental_load(warehouse, folder.entries())
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier load's fact after members with several keys were merged."""
+    warehouse, _ = _warehouse(spark, data_dir, "repair")
+    repair_star(warehouse)
+    return current_fact(warehouse)
+
+
+def star_wide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier load's fact with all its members' attributes, written as one table."""
+    root = new_work_folder(spark, "wide")
+    # Schemas of its own: another star may hold the usual names in this catalog.
+    name = re.sub(r"\W", "_", root.rstrip("/").rsplit("/", 1)[-1])
+    warehouse = Warehouse(spark, root, silver_schema=f"silver_{name}", gold_schema=f"gold_{name}")
+    adopt_prior_star(warehouse, SourceFolder(spark, data_dir))
+    table = warehouse.table("extracts/wide_entries")
+    return table.read(table.write(wide_entries(warehouse)))
+
+
 def bookmark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run: the bookmark before, after, and the rows the run loaded."""
     warehouse, folder = _warehouse(spark, data_dir, "bookmark")

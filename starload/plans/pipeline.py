@@ -15,9 +15,9 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.plans.dimensions import adopt_dimension, dimension_table, load_dimension
 from starload.plans.facts import adopt_fact, fact_table, in_business_terms, load_fact
@@ -26,7 +26,6 @@ from starload.plans.incremental import (BOOKMARK_DDL, advance_bookmark, batch_ro
                                         stored_bookmark)
 from starload.plans.model import DIMENSIONS, PRIOR_GOLD_TABLES, SILVER_COLUMNS
 from starload.plans.silver import silver_layout, silver_rows
-from starload.sources import fs
 from starload.sources.storage import StageStop, VersionedTable, Warehouse
 from starload.sources.tables import SourceFolder
 
@@ -88,14 +87,12 @@ def adopt_prior_star(warehouse: Warehouse, folder: SourceFolder,
 
 def extract_to_bronze(warehouse: Warehouse, source: DataFrame, lower: str | None,
                       upper: str | None) -> str | None:
-    """Land ``lower < Date_ID <= upper`` as a new bronze version named by its
-    lower bound; None (and nothing written) for an empty batch."""
+    """Land ``lower < Date_ID <= upper`` as a new bronze batch; None (and
+    nothing written) for an empty one."""
     batch = batch_rows(source, lower, upper)
     if batch.limit(1).count() == 0:
         return None
-    table = warehouse.bronze(lower)
-    version = table.write(batch)
-    return table.version_path(version)
+    return warehouse.land_batch(batch, lower, upper)
 
 
 def write_silver(warehouse: Warehouse, bronze: DataFrame, global_sort: bool = False) -> str:
@@ -107,28 +104,48 @@ def write_silver(warehouse: Warehouse, bronze: DataFrame, global_sort: bool = Fa
     return path
 
 
-def bronze_batches(warehouse: Warehouse) -> list[str]:
-    """The current version of every bronze batch landed so far (a replayed
-    batch lands a new version of its folder, which supersedes the old one)."""
-    paths = []
-    for name in fs.list_children(warehouse.spark, warehouse.bronze_root()):
-        if name.startswith("from="):
-            table = VersionedTable(warehouse.spark, f"{warehouse.bronze_root()}/{name}")
-            current = table.current_path()
-            if current is not None:
-                paths.append(current)
-    return paths
+def _overlap(one: tuple, other: tuple) -> bool:
+    """Whether two ranges (lower, upper], None being open, share any value."""
+    (lower, upper), (low, high) = one, other
+    return (high is None or lower is None or lower < high) and (upper is None or low is None or low < upper)
+
+
+def _within(inner: tuple, outer: tuple) -> bool:
+    return ((outer[0] is None or inner[0] is not None and inner[0] >= outer[0])
+            and (outer[1] is None or inner[1] is not None and inner[1] <= outer[1]))
+
+
+def landed_rows(warehouse: Warehouse) -> DataFrame | None:
+    """The source rows of every bronze batch, each once per occurrence.
+
+    Where batches overlap (a replay, a backfill), the newest supplies the
+    shared Date_IDs, late rows included. Batches that share none with a newer
+    one, usually nearly all, are read as one table."""
+    spark = warehouse.spark
+    newer, whole, parts = [], [], []
+    for lower, upper, path in warehouse.landed_batches():
+        shared = [bounds for bounds in newer if _overlap((lower, upper), bounds)]
+        newer.append((lower, upper))
+        if not shared:
+            whole.append(path)
+        elif not any(_within((lower, upper), bounds) for bounds in shared):
+            rows = spark.read.parquet(path)
+            for low, high in shared:
+                below = [] if low is None else [batch_rows(rows, None, low)]
+                above = [] if high is None else [batch_rows(rows, high, None)]
+                rows = reduce(DataFrame.unionByName, below + above)
+            parts.append(rows)
+    return reduce(DataFrame.unionByName, parts, spark.read.parquet(*whole)) if whole else None
 
 
 def rebuild_silver(warehouse: Warehouse) -> str | None:
-    """Replace silver with the enrichment of every bronze batch ever landed."""
-    paths = bronze_batches(warehouse)
-    if not paths:
-        return None
-    return write_silver(warehouse, warehouse.spark.read.parquet(*paths))
+    """Replace silver with the enrichment of every source row ever landed."""
+    rows = landed_rows(warehouse)
+    return None if rows is None else write_silver(warehouse, rows)
 
 
-def _pending(warehouse: Warehouse, lower, upper, advance: bool) -> dict | None:
+def pending_run(warehouse: Warehouse, lower, upper, advance: bool) -> dict | None:
+    """The newest stopped run above ``lower`` that the next call would resume."""
     for state in reversed(warehouse.load_run_states()):
         if state.get("finished"):
             continue
@@ -152,7 +169,7 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
     marks = bookmark_table(warehouse)
     previous = stored_bookmark(marks)
     lo = previous if lower is _OPEN else lower
-    state = _pending(warehouse, lo, upper, advance)
+    state = pending_run(warehouse, lo, upper, advance)
     if state is None:
         hi = high_watermark(source, above=lo) if upper is None else upper
         batch = batch_rows(source, lo, hi)
@@ -171,9 +188,7 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
             raise StageStop(f"stopped after {stage}")
 
     if "bronze" not in done:
-        table = warehouse.bronze(lo)
-        version = table.write(batch_rows(source, lo, hi))
-        finish("bronze", table.version_path(version))
+        finish("bronze", warehouse.land_batch(batch_rows(source, lo, hi), lo, hi))
     if "silver" not in done:
         finish("silver", write_silver(warehouse, spark.read.parquet(done["bronze"])))
     silver = spark.read.parquet(done["silver"]).select(*SILVER_COLUMNS)
@@ -199,12 +214,6 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
                       versions={k: v for k, v in done.items()})
 
 
-def load_batch_dimensions(warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
-    """Upsert all four dimensions from a batch of source rows."""
-    silver = silver_rows(batch)
-    return {spec.name: load_dimension(warehouse, silver, spec) for spec in DIMENSIONS}
-
-
 def store_bookmark(warehouse: Warehouse, value: str | None) -> None:
     """Overwrite the stored bookmark with ``value`` (a new version)."""
     bookmark_table(warehouse).write(bookmark_frame(warehouse.spark, value).coalesce(1))
@@ -212,8 +221,3 @@ def store_bookmark(warehouse: Warehouse, value: str | None) -> None:
 
 def bookmark_value(warehouse: Warehouse) -> str | None:
     return stored_bookmark(bookmark_table(warehouse))
-
-
-def bookmark_rows(warehouse: Warehouse) -> DataFrame:
-    return bookmark_table(warehouse).read_or_empty().select(F.col("last_load"))
-

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,10 @@ class PartitionedTable:
     the partitions it rewrites (committed by ``_SUCCESS``), and a partition's
     current content is its copy in the highest committed version holding
     it. Nothing is overwritten or deleted, a crashed write is never visible,
-    and readers open exactly the current partition folders by path."""
+    and readers open exactly the current partition folders by path.
+
+    A version that replaces the whole table is named under ``_replacing/``:
+    once it is committed, older versions no longer count."""
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str,
                  schema_ddl: str, column_order: tuple[str, ...]):
@@ -109,11 +113,13 @@ class PartitionedTable:
     def current_folders(self) -> dict[str, str]:
         """partition folder name (``col=value``) -> path of its current copy."""
         committed = set(self._committed())
+        replacing = {int(name) for name in fs.list_children(self.spark, f"{self.path}/_replacing")}
+        oldest = max(committed & replacing, default=0)
         current: dict[str, tuple[int, str]] = {}
         for folder in fs.glob_paths(self.spark, f"{self.path}/version=*/{self.partition_column}=*"):
             version_dir, name = folder.rstrip("/").rsplit("/", 2)[-2:]
             version = int(version_dir.split("=", 1)[1])
-            if version in committed and version >= current.get(name, (-1, ""))[0]:
+            if version in committed and version >= current.get(name, (oldest, ""))[0]:
                 current[name] = (version, folder)
         return {name: path for name, (_, path) in current.items()}
 
@@ -142,14 +148,17 @@ class PartitionedTable:
         wanted = {self.folder_name(v) for v in values}
         return self._read_paths(sorted(p for n, p in current.items() if n in wanted))
 
-    def write_partitions(self, df: DataFrame) -> None:
+    def write_partitions(self, df: DataFrame, replace_all: bool = False) -> None:
         """Write the partitions ``df`` holds as new current copies, in one
-        version: readers see all of them or, before the commit, none.
+        version: readers see all of them or, before the commit, none. With
+        ``replace_all`` partitions that ``df`` lacks end with the commit.
 
         The rebalance hint sizes the files: small partitions get one each,
         and a large one is split over several tasks."""
         existing = self._all_versions()
         version = (existing[-1] if existing else 0) + 1
+        if replace_all:
+            fs.write_text(self.spark, f"{self.path}/_replacing/{version}", "")
         (df.select(*self.column_order).hint("rebalance", F.col(self.partition_column))
          .write.mode("errorifexists").partitionBy(self.partition_column)
          .parquet(f"{self.path}/version={version}"))
@@ -162,7 +171,7 @@ class StageStop(RuntimeError):
 class Warehouse:
     """Folder layout of one star under ``root``::
 
-        bronze/from=<lower bound>/vNNNNNNNN   one folder per extracted batch
+        bronze/batch=N/from=<lower>/to=<upper>  one folder per extracted batch
         silver/vNNNNNNNN                      the enriched current batch
         gold/<table>/vNNNNNNNN                dimensions
         gold/fact_tbl/version=N/<key>=<value>/  the fact, copy-on-write per day
@@ -180,11 +189,23 @@ class Warehouse:
     def table(self, relative: str, schema_ddl: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{relative}", schema_ddl)
 
-    def bronze(self, lower: str | None) -> VersionedTable:
-        return self.table(f"bronze/from={lower or 'start'}")
-
-    def bronze_root(self) -> str:
-        return f"{self.root}/bronze"
+    def land_batch(self, batch: DataFrame, lower: str | None, upper: str | None) -> str:
+        """Write the rows of ``lower < Date_ID <= upper`` as the next bronze
+        batch and return its folder, whose name holds the bounds."""
+        taken = [int(name.split("=")[1]) for name in fs.list_children(self.spark, f"{self.root}/bronze")]
+        bounds = [quote(bound or "", safe="") for bound in (lower, upper)]
+        path = f"{self.root}/bronze/batch={max(taken, default=0) + 1:08d}/from={bounds[0]}/to={bounds[1]}"
+        batch.write.mode("errorifexists").parquet(path)
+        return path
+
+    def landed_batches(self) -> list[tuple[str | None, str | None, str]]:
+        """(lower, upper, folder) of every complete bronze batch, newest first."""
+        batches = []
+        for marker in fs.glob_paths(self.spark, f"{self.root}/bronze/batch=*/from=*/to=*/{SUCCESS}"):
+            folder = marker.rsplit("/", 1)[0]
+            lower, upper = (unquote(part.split("=", 1)[1]) or None for part in folder.rsplit("/", 2)[1:])
+            batches.append((lower, upper, folder))
+        return sorted(batches, key=lambda batch: batch[2], reverse=True)
 
     def run_state_path(self, run_id: str) -> str:
         return f"{self.root}/control/runs/{run_id}.json"

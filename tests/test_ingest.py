@@ -9,7 +9,8 @@ import pytest
 
 from starload.jobs import ingest as jobs
 from starload.plans.model import INTEGER_COLUMNS, SOURCE_COLUMNS
-from starload.sources.csv_lines import parse_delivered_lines, split_fields, field_problems
+from starload.plans.ingest import delivery_precheck
+from starload.sources.csv_lines import field_problems, parse_delivered_lines, read_lines, split_fields
 
 HEADER = ",".join(SOURCE_COLUMNS)
 PLAIN = re.compile(r"^[+-]?[0-9]+$")
@@ -21,7 +22,7 @@ def _python_parse(lines):
     accepted, problems = [], []
     for file_name, line_no, line in lines:
         text = line[:-1] if line.endswith("\r") else line
-        if text.strip() == "" or text == HEADER:
+        if text.strip() == "" or line_no == 1:
             continue
         fields = next(csv.reader(io.StringIO(text)))
         if len(fields) != 18:
@@ -120,3 +121,42 @@ def test_event_dimension_export_reads_back_unchanged(spark, work_dir):
     assert sorted(map(tuple, back.collect()), key=_key) == sorted(rows, key=_key)
     header = spark.read.text(f"{work_dir}/events").first()[0]
     assert header == "event,sport,dim_event_key"
+
+
+def test_precheck_counts_rows_held_elsewhere(spark, data_root, delivered):
+    accepted, problems = _python_parse(delivered)
+    source = set(duckdb.sql(f"SELECT {HEADER} FROM '{data_root}/sf0.01/entry_rows.parquet'").fetchall())
+    first = {}
+    for row in sorted(accepted, key=lambda row: row[0]):
+        first.setdefault(row[2:], row[0])
+    counts = {name: [0, 0, 0, 0] for name, _, _ in delivered}
+    for name, line_no, line in delivered:
+        counts[name][0] += line_no > 1 and line.strip() != ""
+    for name, _ in {problem[:2] for problem in problems if problem[3] != "truncated"}:
+        counts[name][1] += 1
+    for name, _, *row in accepted:
+        counts[name][2] += tuple(row) in source
+        counts[name][3] += first[tuple(row)] < name
+    got = {r[0]: list(r[1:]) for r in jobs.delivery_precheck(spark, f"{data_root}/sf0.01").collect()}
+    assert got == counts
+    assert any(row[3] for row in got.values())
+
+
+def test_precheck_of_a_file_with_only_a_header(spark):
+    files = spark.createDataFrame([("a.csv", 1, "any header")], "file_name string, line_no bigint, line string")
+    source = parse_delivered_lines(files)
+    assert [tuple(r) for r in delivery_precheck(files, source).collect()] == [("a.csv", 0, 0, 0, 0)]
+
+
+def test_lines_of_csv_files_keep_their_numbers(spark, work_dir):
+    written = {f"{i:03d} made-up line {'x' * (i % 90)}" for i in range(5000)}
+    spark.createDataFrame([(line,) for line in sorted(written)], "line string").coalesce(1).write.text(f"{work_dir}/csv")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("20k", limit):  # in many parts, and in one
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = read_lines(spark, [f"{work_dir}/csv"]).orderBy("line_no").collect()
+            assert [r.line_no for r in lines] == list(range(1, 5001))
+            assert [r.line for r in lines] == sorted(written)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)

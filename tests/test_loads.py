@@ -3,7 +3,7 @@
 import pytest
 
 from starload.jobs import loads as jobs
-from starload.plans import audits, load_sql
+from starload.plans import audits, load_sql, repair, strict, wide
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -28,6 +28,9 @@ CASES = {
     "bookmark_skipped_rows": load_sql.BOOKMARK_SKIPPED_ROWS_SQL,
     "source_gold_reconcile": audits.SOURCE_GOLD_RECONCILE_SQL,
     "scd1_change_report": load_sql.SCD1_CHANGE_REPORT_SQL,
+    "strict_load": strict.BATCH_CONFLICTS_SQL,
+    "merge_duplicate_members": repair.MERGED_FACT_SQL,
+    "star_wide_extract": wide.WIDE_ENTRIES_SQL,
 }
 
 

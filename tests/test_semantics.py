@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from starload.operators.keys import assign_dense_keys
 from starload.plans.dimensions import dimension_table
 from starload.plans.model import ATHLETE, COUNTRY, DATE, EVENT
-from starload.plans.pipeline import (STAGES, bookmark_value, current_fact,
+from starload.plans.pipeline import (STAGES, bookmark_value, current_fact, landed_rows,
                                      run_incremental_load, star_in_business_terms)
+from starload.plans.repair import merge_duplicate_members
+from starload.plans.strict import strict_incremental_load
 from starload.sources.storage import StageStop, Warehouse
 from tests.fixture import arrivals, frame, source_row
 
@@ -187,3 +189,42 @@ def test_replaying_a_batch_changes_nothing(spark, work_dir):
     assert _fact(w) == fact
     assert {k: r["dim_athlete_key"] for k, r in _dim(w, ATHLETE).items()} == \
         {k: r["dim_athlete_key"] for k, r in keys.items()}
+
+
+def test_rows_landed_by_overlapping_batches_count_once(spark, work_dir):
+    w = Warehouse(spark, work_dir)
+    run_incremental_load(w, arrivals(spark, 1))
+    run_incremental_load(w, arrivals(spark, 2))
+    # The backfill brings the late row of DT00002 and repeats the rest of that day.
+    run_incremental_load(w, arrivals(spark, 2), lower="DT00001", upper="DT00002", advance=False)
+    assert len(w.landed_batches()) == 3
+    landed = [tuple(r) for r in landed_rows(w).collect()]
+    assert _sorted(landed) == _sorted(tuple(r) for r in arrivals(spark, 2).collect())
+
+
+def test_strict_load_refuses_conflicts_and_loads_clean_batches(spark, work_dir):
+    w = Warehouse(spark, work_dir)
+    clean = [source_row("DT00001", 1, 180, 70, "A", "AAA", "Ev", None)]
+    assert strict_incremental_load(w, frame(spark, clean)).count() == 0
+    assert bookmark_value(w) == "DT00001" and current_fact(w).count() == 1
+    # Athlete 2 has two weights, and one grain two rows.
+    mixed = clean + [source_row("DT00002", 2, 180, weight, "A", "AAA", "Ev", None) for weight in (70, 71)]
+    found = {(r.target, r.id, r.versions) for r in strict_incremental_load(w, frame(spark, mixed)).collect()}
+    assert found == {("athlete", 2, 2), ("fact", 2, 2)}
+    assert bookmark_value(w) == "DT00001" and current_fact(w).count() == 1
+    assert strict_incremental_load(w, frame(spark, clean)).count() == 0
+
+
+def test_merged_members_leave_one_key_and_no_old_day(spark, work_dir):
+    w = Warehouse(spark, work_dir)
+    run_incremental_load(w, arrivals(spark, 1))
+    dates = dimension_table(w, DATE)
+    # An earlier load gave the second day of the fact to a second member of the first.
+    dates.write(dates.read().withColumn("Date_ID", F.lit("DT00001")))
+    merge_duplicate_members(w)
+    assert {r.dim_date_key for r in current_fact(w).collect()} == {1}
+    assert [r.dim_date_key for r in dates.read().collect()] == [1]
+    assert spark.table("gold.fact_tbl").count() == current_fact(w).count() == 3
+    before = _fact(w)
+    merge_duplicate_members(w)
+    assert _fact(w) == before
