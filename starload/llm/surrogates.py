@@ -34,6 +34,8 @@ PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(' '.join(TITLES.values()).split())})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
 ANY = f"{MAIL}|{ADDRESS}|{CARD}|{PHONE}|{NAME}"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Draws after which a surrogate may leave the format of its value.
+FORMAT_ATTEMPTS = 20
 
 
 def _kind(value: Column) -> Column:
@@ -60,13 +62,27 @@ def _same_format(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _with_check_digit(card: Column) -> Column:
+    """The number with its last digit changed so that it passes the Luhn test of card numbers."""
+    body = F.substring(card, F.lit(1), F.length(card) - 1)
+    digits = F.regexp_replace(body, "[ -]", "")
+    return F.concat(body, F.filter(F.split(F.lit("0123456789"), ""), lambda last: F.call_function("luhn_check", F.concat(digits, last)))[0])
+
+
 def _candidate(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
-    """The surrogate of a value at its n-th attempt."""
-    mail = F.concat(_same_format(F.substring_index(value, "@", 1), seed), F.lit("@"),
+    """The surrogate of a value at its n-th attempt.
+
+    However many values share a short format, free surrogates never run out: mail
+    addresses grow with each attempt, IP addresses go on from the private to the
+    reserved range, and after FORMAT_ATTEMPTS numbers grow and any IP address will do."""
+    mail = F.concat(_same_format(F.substring_index(value, "@", 1), seed), F.substring(seed, F.lit(1), attempt), F.lit("@"),
                     _same_format(F.substring_index(F.substring_index(value, "@", -1), ".", 1), seed), F.lit(".example.org"))
-    address = F.concat_ws(".", F.lit("10"), *(_draw(seed, i, 256) for i in range(3)))
+    network = F.when(attempt == 0, 10).when(attempt < FORMAT_ATTEMPTS, 240 + _draw(seed, 3, 16)).otherwise(_draw(seed, 3, 256))
+    address = F.concat_ws(".", network, *(_draw(seed, i, 256) for i in range(3)))
     prefix = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)  # the country stays
-    number = F.concat(prefix, _same_format(F.expr("substring(value, length(regexp_extract(value, '^\\\\+[0-9]{1,3}(?=[^0-9])', 0)) + 1)"), seed))
+    number = F.concat(prefix, _same_format(F.substring(value, F.length(prefix) + 1, F.length(value)), seed))
+    number = F.when(value.rlike(f"^(?:{CARD})$") & F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), _with_check_digit(number)).otherwise(number)
+    number = F.concat(number, F.translate(F.substring(seed, F.lit(1), attempt - FORMAT_ATTEMPTS), "abcdef", "012345"))
     chosen = F.when(kind == "mail", mail).when(kind == "address", address).when(kind == "number", number)
     for script in SURNAMES:
         written = value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")

@@ -31,6 +31,24 @@ def test_many_names_stay_distinct(spark):
     assert len(table) == len({r.surrogate for r in table}) == 120
 
 
+def test_short_formats_never_run_out(spark):
+    """More one-letter mail addresses than the format has surrogates for."""
+    mails = [("mail", f"{a}@{b}.{end}") for a in "0123456789" for b in "0123456789" for end in ("com", "net", "org")]
+    table = surrogates.surrogate_table(spark.createDataFrame(mails, "kind string, value string"), "key").collect()
+    assert len(table) == len({r.surrogate for r in table}) == 300
+
+
+def test_card_numbers_stay_valid(spark):
+    def passes(card: str) -> bool:
+        digits = [int(d) for d in card if d.isdigit()][::-1]
+        return (sum(digits[::2]) + sum(d * 2 - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+
+    cards = ["4539 1488 0343 6467", "4539148803436467", "4539148803436468"]
+    new = [r.new_text for r in surrogates.replace_personal_data(documents(spark, cards), "key").orderBy("row.doc_id").collect()]
+    assert all(passes(card) for card in new[:2]) and not set(new) & set(cards)
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}", new[0])
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert surrogates.replace_personal_data(docs, "key").count() == docs.count()
