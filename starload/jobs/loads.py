@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import audits
-from starload.plans.dimensions import dimension_table, load_dimension
-from starload.plans.facts import batch_grains, fact_table
+from starload.plans.dimensions import conform, dimension_table, load_dimension, upsert_dimension
+from starload.plans.facts import batch_grains
 from starload.plans.incremental import batch_rows, high_watermark, read_bookmark
 from starload.plans.model import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, PRIOR_GOLD_TABLES
 from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value, current_dimensions,
@@ -248,19 +248,18 @@ def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one run will load, computed on a private copy of the star."""
-    warehouse, folder = _warehouse(spark, data_dir, "summary")
+    """What one run will load. The dimensions are upserted in the plan only, to
+    learn the keys that new members would get; nothing is written to a star."""
+    folder = SourceFolder(spark, data_dir)
     source = folder.entries()
-    lower = bookmark_value(warehouse)
+    lower = read_bookmark(folder.marks())
     upper = high_watermark(source)
     batch = batch_rows(source, lower, upper)
-    dims = current_dimensions(warehouse)
-    new_keys = audits.new_business_keys(batch, dims)
+    stored = {spec.name: conform(folder.gold(PRIOR_GOLD_TABLES[spec.name]), spec) for spec in DIMENSIONS}
+    new_keys = audits.new_business_keys(batch, stored)
     silver = silver_rows(batch)
-    for spec in DIMENSIONS:
-        load_dimension(warehouse, silver, spec)
-    grains = batch_grains(silver, current_dimensions(warehouse))
-    split = audits.grain_split(grains, fact_table(warehouse).read_or_empty())
+    upserted = {spec.name: upsert_dimension(stored[spec.name], silver, spec) for spec in DIMENSIONS}
+    split = audits.grain_split(batch_grains(silver, upserted), folder.gold(PRIOR_GOLD_TABLES["fact"]))
     rows = batch.select(F.count(F.lit(1)))
     return new_keys.select(
         F.lit(lower).cast("string").alias("lower_bound"),

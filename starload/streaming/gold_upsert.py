@@ -28,14 +28,14 @@ from starload.streaming.common import file_stream, run_available
 _TYPES = dict(SOURCE_SCHEMA)
 
 
-def _version_ddl(spec: DimensionSpec) -> str:
+def version_ddl(spec: DimensionSpec) -> str:
     fields = [f"_order:{_TYPES[spec.order_by]}"]
     fields += [f"{dst}:{_TYPES[src]}" for src, dst in spec.attributes]
     return f"struct<{','.join(fields)}>"
 
 
 def streaming_dimension(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable:
-    ddl = f"{dimension_ddl(spec)}, `{VERSION}` {_version_ddl(spec)}"
+    ddl = f"{dimension_ddl(spec)}, `{VERSION}` {version_ddl(spec)}"
     return warehouse.table(f"gold/{spec.table}", ddl)
 
 
