@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import tables
+from starload.llm.tables import saved
 
-# The most frequent function words of the languages that have a reference of their own.
+# The most frequent function words of some languages; their shares are part of every reference.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "en": "the of and to a in is it that was for on are as with he be at by this",
@@ -117,30 +118,74 @@ def _mean_histogram(column: str, bins: int) -> Column:
     return F.array(*(F.avg(F.col(column)[i]) for i in range(bins)))
 
 
+def _script(characters: Column) -> Column:
+    """The kind of letters that a histogram of characters holds most of."""
+    ascii_letters, two_bytes, three_bytes = characters[0] + characters[1], characters[6], characters[7]
+    return (F.when(three_bytes > F.greatest(ascii_letters, two_bytes), "three bytes")
+            .when(two_bytes > ascii_letters, "two bytes").otherwise("ascii"))
+
+
+def _most_common_list(words: Column) -> Column:
+    """The language of ``COMMON_WORDS`` whose words a histogram holds most of; NULL if they are under a tenth."""
+    shares = []
+    for language, listed in COMMON_WORDS.items():
+        members = F.array(*(F.lit(float(word in listed.split())) for word in WORDS), F.lit(0.0))
+        share = F.aggregate(F.zip_with(words, members, lambda x, member: x * member), F.lit(0.0), lambda total, x: total + x)
+        shares.append(F.struct(share.alias("share"), F.lit(language).alias("language")))
+    most = F.array_max(F.array(*shares))
+    return F.when(most.share >= 0.1, most.language)
+
+
+def _usual_histograms(passed: DataFrame) -> DataFrame:
+    """(language, usual): the references that the documents of a language are held against.
+
+    A named language has one, its own. The row without a language has them all;
+    it also has references from the documents without a language (grouped by
+    script and common words) in scripts that no named language is written in.
+    ASCII texts with few common words are no reference: most of them are debris."""
+    unnamed = F.col("language").isNull()
+    groups = saved(passed.select("language", "characters", "words", F.when(unnamed, _script(F.col("characters"))).alias("script"),
+                                 F.when(unnamed, _most_common_list(F.col("words"))).alias("listed"))
+                   .groupBy("language", "script", "listed")
+                   .agg(F.struct(_mean_histogram("characters", len(CHARACTER_CLASSES)).alias("characters"),
+                                 _mean_histogram("words", len(WORDS) + 1).alias("words")).alias("usual")), "language-references")
+    named = groups.where(~unnamed).select("language", "usual", _script(F.col("usual.characters")).alias("script"))
+    others = groups.where(unnamed & ((F.col("script") != "ascii") | F.col("listed").isNotNull())).join(named.select("script").distinct(), "script", "left_anti")
+    everything = named.select("usual").union(others.select("usual")).agg(F.collect_list("usual").alias("usual"))
+    return named.select("language", F.array("usual").alias("usual")).union(
+        everything.select(F.lit(None).cast("string").alias("language"), "usual"))
+
+
 def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document: ``row`` (all its columns), the measures, ``base_failed``,
     ``character_distance``, ``word_distance`` and ``kept``.
 
-    Languages without a word list, NULL included, share one reference, so the
-    references are at most one row more than ``COMMON_WORDS`` has languages.
+    Every value of ``lang`` has a reference of its own. A document whose language
+    is NULL or blank is held against all references and rejected only if it is far
+    from each; its distances are those to the nearest.
     NULL text counts as empty and fails the word minimum."""
-    language = F.when(F.col(lang).isin(*COMMON_WORDS), F.col(lang)).otherwise("other")
+    language = F.when(F.trim(lang) != "", F.col(lang))
     measure = F.pandas_udf(measure_texts, MEASURES).asNondeterministic()  # so that filters don't run it again
     measured = (docs.select(F.struct("*").alias("row"), language.alias("language"), measure(F.col(text).cast("binary")).alias("m"))
                 .select("row", "language", "m.*")
                 .withColumn("base_failed", (F.col("n_words") < rules.min_words)
                             | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))))
-    references = measured.where(~F.col("base_failed")).groupBy("language").agg(
-        _mean_histogram("characters", len(CHARACTER_CLASSES)).alias("usual_characters"),
-        _mean_histogram("words", len(WORDS) + 1).alias("usual_words"))
-    judged = (measured.join(F.broadcast(references), "language", "left")
-              .withColumn("character_distance", _js_distance(F.col("characters"), F.col("usual_characters")))
-              .withColumn("word_distance", _js_distance(F.col("words"), F.col("usual_words"))))
+    references = _usual_histograms(measured.where(~F.col("base_failed"))).withColumnRenamed("language", "usual_of")
     root = F.sqrt(F.greatest("n_words", F.lit(1)))
-    unusual = ((F.col("character_distance") > rules.max_character_distance + rules.character_allowance / root)
-               | (F.col("word_distance") > rules.max_word_distance + rules.word_allowance / root))
-    return (judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
-            .drop("language", "characters", "words", "usual_characters", "usual_words"))
+
+    def compare(usual: Column) -> Column:
+        characters, words = _js_distance(F.col("characters"), usual.characters), _js_distance(F.col("words"), usual.words)
+        unusual = ((characters > rules.max_character_distance + rules.character_allowance / root)
+                   | (words > rules.max_word_distance + rules.word_allowance / root))
+        return F.struct(unusual.alias("unusual"), (characters + words).alias("total"),
+                        characters.alias("character_distance"), words.alias("word_distance"))
+
+    return (measured.join(references, F.col("language").eqNullSafe(F.col("usual_of")), "left")
+            .withColumn("nearest", F.array_min(F.transform("usual", compare)))
+            .withColumn("character_distance", F.col("nearest.character_distance"))
+            .withColumn("word_distance", F.col("nearest.word_distance"))
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("nearest.unusual", F.lit(False)))
+            .drop("language", "characters", "words", "usual_of", "usual", "nearest"))
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

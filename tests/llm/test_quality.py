@@ -1,3 +1,5 @@
+import random
+
 from starload.llm import quality
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -24,6 +26,37 @@ def test_debris_is_rejected_and_prose_kept(spark):
     assert verdicts == {i: i < 30 for i in range(32)}
 
 
+def in_languages(spark, texts):
+    """A documents table of (text, lang) pairs."""
+    return spark.createDataFrame([(i, text, lang) for i, (text, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+
+
+def made_up_text(seed, letters, words=200):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choice(letters) for _ in range(draw.randint(2, 9))) for _ in range(words))
+
+
+def test_each_language_has_its_own_reference(spark):
+    cyrillic, hangul = "абвгдежзиклмнопрстуя", "가나다라마바사아자차카타파하"
+    texts = [(made_up_text(i, cyrillic), "ru") for i in range(20)] + [(made_up_text(i, hangul), "ko") for i in range(20)]
+    debris = "### ".join(made_up_text(50, cyrillic).split())
+    verdicts = {r.row.doc_id: r.kept for r in quality.judge(in_languages(spark, [*texts, (debris, "ru")])).collect()}
+    assert verdicts == {i: i < 40 for i in range(41)}
+
+
+def test_unnamed_languages_are_held_against_every_reference(spark):
+    cyrillic = "абвгдежзиклмнопрстуя"
+    german = [" ".join(random.Random(i).choices([*quality.COMMON_WORDS["de"].split(), "haus", "garten", "wasser", "stein"], k=200)) for i in range(25)]
+    named = [(prose(i, 200), "en") for i in range(20)] + [(text, "de") for text in german[:20]]
+    unnamed = [prose(90, 200), prose(91, 200), *german[20:], *(made_up_text(i, cyrillic) for i in range(5))]
+    debris = "### ".join(prose(51, 200).split())
+    for known in (named, []):  # without any named language, the unnamed documents are the references
+        more = [] if known else [text for text, _ in named]
+        texts = [*known, *((text, (None, " ")[i % 2]) for i, text in enumerate([*unnamed, *more, debris]))]
+        verdicts = {r.row.doc_id: r.kept for r in quality.judge(in_languages(spark, texts)).collect()}
+        assert verdicts == {i: i < len(texts) - 1 for i in range(len(texts))}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     judged = quality.judge(docs).collect()
