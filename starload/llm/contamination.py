@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
-Every window of ``SPAN`` words is hashed under several fixed masks, each of
-which ignores some positions, so a passage is still hit after any two of twelve
-words in a row were replaced. Test hashes and document hashes are joined, and
-around each hit the aligned words are compared."""
+Windows of up to ``SPAN`` words are hashed under several fixed masks, each of
+which ignores some positions, so a passage is still hit after some of its words
+were replaced. A text of ``SPAN`` words or fewer has masks of its own length.
+Test hashes and document hashes are joined, and around each hit the aligned
+words are compared."""
 
 from __future__ import annotations
 
@@ -21,8 +22,8 @@ from starload.llm.hashing import mix, range_hashes
 from starload.llm.tables import saved
 
 SPAN = 12
-#: Each mask keeps the positions with two of the four remainders modulo 4 and ignores the others.
-MASKS = list(combinations(range(4), 2))
+#: Positions marked 1 are hashed. Each mask keeps two of the four remainders modulo 4.
+MASKS = ["".join("01"[i % 4 in kept] for i in range(SPAN)) for kept in combinations(range(4), 2)]
 FILTER_BITS = 26
 #: Words kept on either side of the hits of a document for the comparison.
 CONTEXT_WORDS = 64
@@ -48,13 +49,27 @@ def words_of_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(data, edges[::2], edges[1::2]), np.searchsorted(edges[::2], text_starts)
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """Hashes by mask and window start; no columns if there are fewer than SPAN words."""
-    count = max(0, len(words) - SPAN + 1)
-    by_remainder = np.zeros((4, count), np.uint64)
+def masks_of_length(n_words: int) -> list[str]:
+    """The masks for a text of so many words. Up to SPAN words they are as long as
+    the text, and one of them stays whole after any fifth of its words was replaced."""
+    if n_words > SPAN:
+        return MASKS
+    replaced = n_words // 5
+    classes = 2 * replaced + 1
+    return ["".join("01"[i % classes in kept] for i in range(n_words))
+            for kept in combinations(range(classes), replaced + 1)] if n_words else []
+
+
+def seed_hashes(words: np.ndarray, masks: list[str]) -> np.ndarray:
+    """Hashes by mask and window start. Windows that run past the last word are included."""
+    padded = np.concatenate((words, np.zeros(SPAN - 1, np.uint64)))
+    seeds = np.zeros((len(masks), len(words)), np.uint64)
     for i in range(SPAN):
-        by_remainder[i % 4] += words[i:i + count] * _FACTORS[i]
-    return np.stack([by_remainder[a] + by_remainder[b] + _FACTORS[number] for number, (a, b) in enumerate(MASKS)])
+        part = padded[i:i + len(words)] * _FACTORS[i]
+        for row, mask in zip(seeds, masks):
+            if mask[i:i + 1] == "1":
+                row += part
+    return seeds + mix(np.array([int("1" + mask, 2) for mask in masks], np.uint64))[:, None]
 
 
 def _probes(hashes: np.ndarray) -> list[np.ndarray]:
@@ -66,9 +81,10 @@ def _item_seeds(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         words = word_hashes(text)
-        seeds = seed_hashes(words)
-        rows.append((words.view(np.int64), seeds.view(np.int64).ravel(),
-                     np.tile(np.arange(seeds.shape[1], dtype=np.int32), len(MASKS))))
+        masks = masks_of_length(len(words))
+        starts = np.arange(len(words), dtype=np.int32)
+        mask, start = np.nonzero(starts + np.array([len(mask) for mask in masks], np.int64)[:, None] <= len(words))
+        rows.append((words.view(np.int64), seed_hashes(words, masks)[mask, start].view(np.int64), starts[start]))
     return pd.DataFrame(rows, columns=["words", "seeds", "starts"])
 
 
@@ -99,8 +115,8 @@ def _chunks(texts: pd.Series) -> Iterator[list[str | None]]:
     yield chunk
 
 
-def _known_seeds(seeds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the seeds that pass the filter, by start."""
+def _known_seeds(seeds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, hashes and mask numbers of the seeds that pass the filter, by start."""
     flat, at = seeds.ravel(), slice(None)
     for probe in range(3):
         bits = _probes(flat[at])[probe] if probe else _probes(flat)[0]
@@ -108,15 +124,21 @@ def _known_seeds(seeds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.n
         at = at[passed] if probe else passed
     starts = at % max(1, seeds.shape[1])
     order = np.argsort(starts, kind="stable")
-    return starts[order], flat[at][order]
+    return starts[order], flat[at][order], (at // max(1, seeds.shape[1]))[order]
 
 
-def _regions_of_texts(words: np.ndarray, edges: np.ndarray, hits: tuple[np.ndarray, np.ndarray]) -> list[list[dict]]:
+def _regions_of_texts(words: np.ndarray, edges: np.ndarray, hits: tuple[np.ndarray, np.ndarray, np.ndarray],
+                      masks: list[str]) -> list[list[dict]]:
     """For each text its stretches of words with hits, contexts included."""
-    starts, seeds = hits
+    starts, seeds, mask = hits
     found: list[list[dict]] = [[] for _ in edges[1:]]
     text_of = np.searchsorted(edges, starts, side="right") - 1
-    whole = starts + SPAN <= edges[1:][np.minimum(text_of, len(found) - 1)]  # not windows that run into the next text
+    ends = starts + np.array([len(mask) for mask in masks])[mask]
+    whole = ends <= edges[1:][np.minimum(text_of, len(found) - 1)]  # not windows that run into the next text
+    exact = np.array(["0" not in mask for mask in masks])[mask]
+    if exact.any():  # a mask without gaps finds whole texts, of which the first copy is enough
+        copies = pd.DataFrame({"text": text_of, "seed": seeds}).duplicated().to_numpy()
+        whole &= ~(exact & copies)
     starts, seeds, text_of = starts[whole], seeds[whole], text_of[whole]
     if len(starts):
         breaks = np.flatnonzero((np.diff(starts) > 2 * CONTEXT_WORDS) | (np.diff(text_of) > 0)) + 1
@@ -130,7 +152,7 @@ def _regions_of_texts(words: np.ndarray, edges: np.ndarray, hits: tuple[np.ndarr
     return found
 
 
-def _document_hits(docs: DataFrame, test_filter: np.ndarray) -> DataFrame:
+def _document_hits(docs: DataFrame, test_filter: np.ndarray, masks: list[str]) -> DataFrame:
     """Regions of documents whose seed hashes pass the filter."""
     shared = docs.sparkSession.sparkContext.broadcast(test_filter)
 
@@ -138,7 +160,7 @@ def _document_hits(docs: DataFrame, test_filter: np.ndarray) -> DataFrame:
         found = []
         for chunk in _chunks(texts):
             words, edges = words_of_texts(chunk)
-            found += _regions_of_texts(words, edges, _known_seeds(seed_hashes(words), shared.value))
+            found += _regions_of_texts(words, edges, _known_seeds(seed_hashes(words, masks), shared.value), masks)
         return pd.Series(found)
 
     region = "first int, words array<long>, seeds array<long>, starts array<int>"
@@ -166,12 +188,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
     stretch of a benchmark text of ``min_words`` words or more (a shorter text:
     all of it) with at least ``min_share`` of them equal and in place.
 
-    NULL and empty texts hold nothing; texts of fewer than SPAN words cannot be found."""
+    NULL and empty texts hold nothing."""
     item_seeds = F.pandas_udf(_item_seeds, "words array<long>, seeds array<long>, starts array<int>")
     items = saved(benchmark.select("item_id", item_seeds("text").alias("i")).select("item_id", "i.*"), "benchmark")
     tests = items.select("item_id", F.explode(F.arrays_zip("seeds", "starts")).alias("s")).select(
         "item_id", F.col("s.seeds").alias("seed"), F.col("s.starts").alias("at"))
-    hits = saved(_document_hits(docs, _filter_bits(tests)), "hits").withColumn(
+    n_words = F.size("words")
+    short = items.where(n_words.between(1, SPAN)).select(n_words).distinct().collect()
+    masks = MASKS + [mask for length, in sorted(short) for mask in masks_of_length(length)]
+    hits = saved(_document_hits(docs, _filter_bits(tests), masks), "hits").withColumn(
         "region", F.struct("doc_id", "text_hash", "first"))
     aligned = (hits.select("region", F.explode(F.arrays_zip("seeds", "starts")).alias("s"))
                .select("region", F.col("s.seeds").alias("seed"), F.col("s.starts").alias("start"))

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 
 from starload.llm import contamination
@@ -22,6 +24,22 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4]
 
 
+def test_short_texts_are_found_whole(spark):
+    items = [" ".join(f"w{n}x{i}" for i in range(n)) for n in range(1, 13)]
+    changed = [" ".join("other" if i < n // 5 else word for i, word in enumerate(item.split())) for n, item in enumerate(items, 1)]
+    cut = [" ".join(item.split()[n // 5 + 1:]) for n, item in enumerate(items, 1)]
+    texts = [f"{prose(i, 30)} {text} {text} {prose(i + 50, 30)}" for i, text in enumerate([*items, *changed])] + items + cut
+    found = contamination.find_passages(documents(spark, texts), benchmark(spark, items)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % 12) for i in range(36)]
+    assert all(r.first_word == 30 for r in found if r.doc_id < 12)
+
+
+def test_masks_of_short_texts_withstand_every_fifth_word_replaced():
+    for length in range(1, contamination.SPAN + 1):
+        for replaced in combinations(range(length), length // 5):
+            assert any(all(mask[i] == "0" for i in replaced) for mask in contamination.masks_of_length(length))
+
+
 def test_best_overlap_matches_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(300):
