@@ -22,8 +22,9 @@ from starload.llm.hashing import mix, range_hashes
 from starload.llm.tables import saved
 
 SPAN = 12
-#: Positions marked 1 are hashed. Each mask keeps two of the four remainders modulo 4.
-MASKS = ["".join("01"[i % 4 in kept] for i in range(SPAN)) for kept in combinations(range(4), 2)]
+#: Positions marked 1 are hashed. In any passage of 13 words or more of which up to a fifth
+#: were replaced, one of these masks fits somewhere without touching a replaced word.
+MASKS = ["11101111", "11110010011", "1111100101", "110100001111", "1100101111", "11100110101"]
 FILTER_BITS = 26
 #: Words kept on either side of the hits of a document for the comparison.
 CONTEXT_WORDS = 64

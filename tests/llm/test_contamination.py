@@ -40,6 +40,16 @@ def test_masks_of_short_texts_withstand_every_fifth_word_replaced():
             assert any(all(mask[i] == "0" for i in replaced) for mask in contamination.masks_of_length(length))
 
 
+def test_masks_withstand_every_fifth_word_replaced():
+    """Longer passages can be cut into pieces of 13 to 25 words, one of which has no larger share replaced."""
+    for length in range(13, 26):
+        replaced = np.array([sum(1 << i for i in places) for places in combinations(range(length), length // 5)])
+        for mask in contamination.MASKS:
+            for start in range(length - len(mask) + 1):
+                replaced = replaced[replaced & (int(mask[::-1], 2) << start) != 0]
+        assert not len(replaced), length
+
+
 def test_best_overlap_matches_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(300):
