@@ -29,6 +29,8 @@ SYMBOLS = b"#$%&*|"
 RANGE_BYTES = 64 << 20
 #: The first prefix length tried; each next one is so many times as long.
 PREFIX_BYTES, PREFIX_GROWTH = 8, 8
+#: Crowded prefixes are sent to every task up to this size, and joined by a shuffle beyond it.
+BROADCAST_BYTES = 64 << 20
 #: Text that a task remembers to recognise repeats before the shuffle.
 REMEMBERED_BYTES = 32 << 20
 
@@ -105,7 +107,10 @@ def crowded_prefixes(texts: DataFrame, text: str, ranges: int, total_bytes: int)
         if not found:
             return crowded
         crowded |= {bytes(row.prefix) for row in found}
-        rest = rest.join(texts.sparkSession.createDataFrame(found, "prefix binary"), prefix == F.col("prefix"), "left_semi")
+        listed = texts.sparkSession.createDataFrame(found, "prefix binary")
+        if len(found) * length <= BROADCAST_BYTES:
+            listed = F.broadcast(listed)
+        rest = rest.join(listed, prefix == F.col("prefix"), "left_semi")
         length *= PREFIX_GROWTH
 
 
