@@ -28,7 +28,7 @@ REMEMBERED_BYTES = 64 << 20
 #: Symbols that are merged together: more of them no longer fit the processor's cache.
 ROUND_SYMBOLS = 1 << 16
 #: Characters of the texts that are encoded together.
-GROUP_CHARACTERS = 1 << 22
+GROUP_CHARACTERS = 1 << 20
 NEVER = np.iinfo(np.int32).max
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -281,17 +281,24 @@ def _encoder(model_file: str) -> Encoder:
     return Encoder(PieceModel(model_file))
 
 
-def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``ids``, each text's ids with begin and end as little-endian 32-bit
-    integers; a column of that name is replaced.
+    integers, and with ``decode`` also ``decoded``, the text that they give back.
+    Columns of these names are replaced.
 
     NULL counts as empty and has only begin and end. Texts are encoded in whole."""
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    added = ["ids", "decoded"] if decode else ["ids"]
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model_file)
         for texts in batches:
-            yield pd.Series(list(encoder.encode([content or "" for content in texts])), dtype=object)
+            ids = list(encoder.encode([content or "" for content in texts]))
+            columns = [ids, map(encoder.model.decode, ids)] if decode else [ids]
+            yield pd.DataFrame(dict(zip(added, map(list, columns))), columns=added)
 
-    return docs.withColumn("ids", F.pandas_udf(encode, "binary")(F.col(text)))
+    kinds = ", ".join(f"{name} {kind}" for name, kind in zip(added, ("binary", "string")))
+    kept = [f"row.`{name}`" for name in docs.columns if name not in added]
+    return docs.select(F.struct("*").alias("row"), F.pandas_udf(encode, kinds)(F.col(text)).alias("encoded")).select(*kept, "encoded.*")
 
 
 def decode_ids(ids: Column, model_file: str) -> Column:
@@ -307,6 +314,6 @@ def decode_ids(ids: Column, model_file: str) -> Column:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = encode_documents(tables.read(spark, folder, "documents").select("doc_id", "text"), model_file)
+    docs = encode_documents(tables.read(spark, folder, "documents").select("doc_id", "text"), model_file, decode=True)
     return docs.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(decode_ids(F.col("ids"), model_file).cast("binary"), 256).alias("decoded_sha256"))
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -63,6 +63,7 @@ def test_documents_and_odd_rows(spark, library):
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(row.text or "", add_bos=True, add_eos=True)
         assert row.decoded == (row.text or "")
+    assert pieces.encode_documents(docs, MODEL, decode=True).columns == [*docs.columns, "ids", "decoded"]
     assert pieces.encode_documents(docs.limit(0), MODEL).count() == 0
 
 
