@@ -219,9 +219,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
         "doc_id", "text_hash", "item_id", "o.*")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    leaks = saved(find_passages(docs, benchmark).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_item_words: int = 8) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Benchmark texts of fewer than ``min_item_words`` words, such as one-word
+    answers, are left out: clean documents hold them too."""
+    n_words = F.pandas_udf(lambda texts: texts.map(lambda text: len(word_hashes(text))), "int")
+    leaks = saved(find_passages(docs, benchmark.where(n_words("text") >= min_item_words)).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
                   .distinct(), "leaks")
     return docs.select(F.struct("*").alias("row")).join(
         leaks, F.col("row.doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("row.text") == F.col("leak_hash")),

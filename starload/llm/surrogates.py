@@ -22,15 +22,22 @@ FIRST_NAMES = {
     ("female", "latin"): "Alma Bella Clara Diana Emma Flora Greta Helena Ida Julia Laura Maria Nora Olivia Rosa Sofia",
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Семён Тимур Юрий",
     ("female", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Зоя Ирина Кира Лариса Мария Нина Ольга Раиса Софья Юлия",
+    ("male", "greek"): "Αλέξης Γιάννης Δημήτρης Ηλίας Κώστας Μάρκος Νίκος Πέτρος",
+    ("female", "greek"): "Άννα Βασιλική Δήμητρα Ελένη Ιωάννα Κατερίνα Μαρία Σοφία",
 }
 SURNAMES = {
     "latin": "Abel Berg Conti Duval Engel Fontana Garcia Holm Jansen Keller Lopez Moreau Novak Olsen Petit Romero",
     "cyrillic": "Абрамов Белов Власов Громов Дунаев Ежов Зимин Исаев Котов Лосев Мишин Носов Орлов Попов Рыбин Чехов",
+    "greek": "Αγγέλου Βλάχου Γεωργίου Δήμου Ιωάννου Κώστα Μάρκου Νικολάου",
 }
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Other scripts count as Latin.
+SCRIPTS = {"cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}"}
+# The host is one class of characters: a repeated group would use up the stack on long texts.
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+WORD = r"[\p{L}'’-]+"
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(' '.join(TITLES.values()).split())})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
 ANY = f"{MAIL}|{ADDRESS}|{CARD}|{PHONE}|{NAME}"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -85,7 +92,7 @@ def _candidate(kind: Column, value: Column, seed: Column, attempt: Column) -> Co
     number = F.concat(number, F.translate(F.substring(seed, F.lit(1), attempt - FORMAT_ATTEMPTS), "abcdef", "012345"))
     chosen = F.when(kind == "mail", mail).when(kind == "address", address).when(kind == "number", number)
     for script in SURNAMES:
-        written = value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
+        written = value.rlike(SCRIPTS[script]) if script in SCRIPTS else ~value.rlike("|".join(SCRIPTS.values()))
         # After each collision a name gets one more part, so free names never run out.
         more = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.element_at(
             F.array(*map(F.lit, SURNAMES[script].split())), _draw(seed, i, len(SURNAMES[script].split())) + 1)), "-")
@@ -131,9 +138,33 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     return joined.select("mention", F.when(_kind(F.col("mention")) == "name", F.concat_ws(" ", words[0], new)).otherwise(new).alias("replacement"))
 
 
+def _name_parts(new: Column) -> Column:
+    """(word, surrogate) of the names among the mentions of a map, without their titles."""
+    def parts(mention: Column) -> Column:
+        return F.slice(F.zip_with(F.split(mention, " "), F.split(new[mention], " "),
+                                  lambda word, surrogate: F.struct(word.alias("word"), surrogate.alias("surrogate"))), 2, 2)
+
+    return F.array_distinct(F.flatten(F.transform(F.filter(F.map_keys(new), lambda mention: _kind(mention) == "name"), parts)))
+
+
+def _later_mentions(piece: Column, names: Column) -> Column:
+    """(text, named) for each word of a text and what is between them: parts of known names get their surrogates."""
+    def until_dash(word: Column) -> Column:
+        return F.concat(F.translate(word, "'’", "--"), F.lit("-"))
+
+    def replaced(word: Column) -> Column:  # also in "Smith's" and "Smith-Jones"
+        known = F.get(F.filter(names, lambda name: until_dash(word).startswith(until_dash(name["word"]))), F.lit(0))
+        rest = F.substring(word, F.length(known["word"]) + 1, F.length(word))
+        return F.struct(F.coalesce(F.concat(known["surrogate"], rest), word).alias("text"), known.isNotNull().alias("named"))
+
+    return F.transform(F.regexp_extract_all(piece, F.lit(rf"{WORD}|[^\p{{L}}'’-]+"), F.lit(0)), replaced)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``), ``new_text`` and ``n_replaced``.
 
+    A name found after a form of address is also replaced where its parts stand
+    alone in the same document, and its parts keep their surrogates there.
     Texts without personal data, NULL and empty ones included, stay as they are."""
     found = docs.select(F.struct("*").alias("row"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
     plain = F.coalesce(F.size("found"), F.lit(0)) <= 0
@@ -141,12 +172,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     sets = saved(found.where(~plain).select(values.alias("values")).distinct(), "mention-sets")
     replacements = _replacements(sets.select(F.explode("values").alias("mention")).distinct(), key)
     maps = saved(sets.select("values", F.explode("values").alias("mention")).join(replacements, "mention")
-                 .groupBy("values").agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("new")), "mention-maps")
+                 .groupBy("values").agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("new"))
+                 .withColumn("names", _name_parts(F.col("new"))), "mention-maps")
     between = F.split(F.col("row")[text], ANY, -1)
-    pieces = F.zip_with(between, F.transform("found", lambda mention: F.col("new")[mention]),
-                        lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = found.where(~plain).withColumn("values", values).join(maps, "values").select(
-        "row", F.array_join(pieces, "").alias("new_text"), F.size("found").alias("n_replaced"))
+    pieces = F.transform(between, lambda piece: F.when(F.size("names") > 0, _later_mentions(piece, F.col("names"))).otherwise(
+        F.array(F.struct(piece.alias("text"), F.lit(False).alias("named")))))
+    new_text = F.array_join(F.zip_with("pieces", F.transform("found", lambda mention: F.col("new")[mention]), lambda piece, new: F.concat(
+        F.array_join(F.transform(piece, lambda part: part["text"]), ""), F.coalesce(new, F.lit("")))), "")
+    named = F.size(F.filter(F.flatten("pieces"), lambda part: part["named"]))
+    changed = found.where(~plain).withColumn("values", values).join(maps, "values").withColumn("pieces", pieces).select(
+        "row", new_text.alias("new_text"), (F.size("found") + named).alias("n_replaced"))
     return changed.union(found.where(plain).select("row", F.col("row")[text], F.lit(0)))
 
 

@@ -34,6 +34,11 @@ def test_short_texts_are_found_whole(spark):
     assert all(r.first_word == 30 for r in found if r.doc_id < 12)
 
 
+def test_one_word_answers_remove_nothing(spark):
+    docs = documents(spark, [f"The answer is yes. {prose(i, 50)}" for i in range(20)])
+    assert contamination.without_leaks(docs, benchmark(spark, ["The", "yes", "answer is"])).count() == 20
+
+
 def test_masks_of_short_texts_withstand_every_fifth_word_replaced():
     for length in range(1, contamination.SPAN + 1):
         for replaced in combinations(range(length), length // 5):

@@ -25,6 +25,21 @@ def test_surrogates_are_consistent_and_keep_format(spark):
     assert re.match(r"Frau (\w+)", new[2])[1] in surrogates.FIRST_NAMES["female", "latin"].split()
 
 
+def test_later_mentions_of_a_name_are_replaced_too(spark):
+    texts = ["Mr John Tarrow spoke. Tarrow left; John's brother, Tarrow-Hill, and Johnson stayed.", "Tarrow is a town.", "Frau Ελένη Σκούρα, Σκούρα."]
+    rows = {r.row.doc_id: r for r in surrogates.replace_personal_data(documents(spark, texts), "key").collect()}
+    first, last = re.match(r"Mr (\S+) (\S+) spoke", rows[0].new_text).groups()
+    assert rows[0].new_text == f"Mr {first} {last} spoke. {last} left; {first}'s brother, {last}-Hill, and Johnson stayed."
+    assert rows[0].n_replaced == 4 and rows[1].new_text == texts[1]
+    assert re.fullmatch(r"Frau [\u0370-\u03ff\u1f00-\u1fff]+ (\S+), \1\.", rows[2].new_text)
+
+
+def test_long_texts_do_not_exhaust_the_stack(spark):
+    texts = [f"x@{'a.' * 500_000}", f"x@{'a.' * 4000}com", "Mr " + "Ab" * 500_000, "1." * 500_000, "+1 " + "22 " * 300_000, "a@" * 300_000, "'" * 500_000]
+    rows = surrogates.replace_personal_data(documents(spark, texts), "key").collect()
+    assert len(rows) == len(texts)
+
+
 def test_many_names_stay_distinct(spark):
     values = spark.createDataFrame([("surname", f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(120)], "kind string, value string")
     table = surrogates.surrogate_table(values, "key").collect()
