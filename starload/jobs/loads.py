@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import audits
+from starload.plans.deletions import remove_gone_athletes
 from starload.plans.dimensions import conform, dimension_table, load_dimension, upsert_dimension
 from starload.plans.facts import batch_grains
 from starload.plans.incremental import batch_rows, high_watermark, read_bookmark
 from starload.plans.model import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, PRIOR_GOLD_TABLES
-from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value, current_dimensions,
+from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value, continue_run, current_dimensions,
                                      current_fact, extract_to_bronze, rebuild_silver,
                                      run_incremental_load, star_in_business_terms,
                                      store_bookmark, write_silver)
@@ -74,7 +75,8 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         extract_to_bronze(warehouse, source, None, history_end)
     extract_to_bronze(warehouse, source, history_end,
                       high_watermark(source, above=history_end))
-    return spark.read.parquet(rebuild_silver(warehouse))
+    rebuilt = rebuild_silver(warehouse)
+    return spark.read.parquet(rebuilt) if rebuilt else silver_rows(source.limit(0))
 
 
 def _dimension_load(spark: SparkSession, data_dir: str, spec) -> DataFrame:
@@ -142,6 +144,13 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_fact(warehouse)
 
 
+def source_deletions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier load's fact after athletes that the source no longer holds were removed."""
+    warehouse, folder = _warehouse(spark, data_dir, "deletions")
+    remove_gone_athletes(warehouse, folder.entries())
+    return current_fact(warehouse)
+
+
 def star_wide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier load's fact with all its members' attributes, written as one table."""
     root = new_work_folder(spark, "wide")
@@ -204,6 +213,26 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_in_business_terms(resumed)
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run that lands the first half of the batch's days goes on only after a
+    faster run has loaded the whole batch; the athlete dimension afterwards."""
+    warehouse, folder = _warehouse(spark, data_dir, "overlap")
+    source = folder.entries()
+    before = bookmark_value(warehouse)
+    # The batch's competition days, bounded by the calendar.
+    days = [r[0] for r in batch_rows(source, before, None).select("Date_ID").distinct().orderBy("Date_ID").collect()]
+    if days:
+        earlier = source.where(F.col("Date_ID") <= days[(len(days) + 1) // 2 - 1])
+        try:
+            run_incremental_load(warehouse, earlier, stop_after="bronze")
+        except StageStop:
+            pass
+        slow = warehouse.load_run_states()[-1]
+        run_incremental_load(warehouse, source, fresh=True)
+        continue_run(warehouse, earlier, slow, bookmark=lambda: bookmark_value(warehouse))
+    return dimension_table(warehouse, ATHLETE).read_or_empty()
+
+
 def backfill_range(spark: SparkSession, data_dir: str, lower: str = "DT00100") -> DataFrame:
     """Reload ``lower < Date_ID <= bookmark`` into the star; the bookmark stays."""
     warehouse, folder = _warehouse(spark, data_dir, "backfill")

@@ -8,7 +8,7 @@ replaced by the batch's one row for that grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import best_medal, bmi
@@ -43,7 +43,8 @@ def latest_candidates(batch: DataFrame, spec: DimensionSpec,
 
 
 def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
-                candidate_rows: int | None = None, versioned: bool = False) -> DataFrame:
+                candidate_rows: int | None = None, versioned: bool = False,
+                last_key: Column | None = None) -> DataFrame:
     """The dimension after a Type 1 upsert of ``candidates`` (one row per
     business key, stored column names) into ``target``.
 
@@ -51,7 +52,8 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
     within the broadcast bound are broadcast, and then the target (which may
     be large) is only scanned, never shuffled; larger ones join by shuffle.
     With ``versioned`` both sides carry ``_version`` and a member only takes
-    a candidate that is newer than the row it was last set from."""
+    a candidate that is newer than the row it was last set from. New keys go on
+    from ``last_key``, by default the largest in ``target``."""
     key, sk = spec.stored_key, spec.surrogate_key
     values = [c for c in spec.stored_columns if c not in (key, sk)]
     if versioned:
@@ -80,7 +82,7 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
                .join(side(candidates.select(key)), key, "left_semi")
                .distinct())
     fresh = candidates.join(side(matched), key, "left_anti")
-    start = max_surrogate_key(target, sk)
+    start = max_surrogate_key(target, sk) if last_key is None else last_key
     keyed = assign_dense_keys(fresh, [key], sk, start)
     columns = [*spec.stored_columns, *([VERSION] if versioned else [])]
     return existing.select(*columns).unionByName(keyed.select(*columns))

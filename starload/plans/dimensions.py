@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.aggregates import max_surrogate_key
 from starload.operators.merge import latest_candidates, scd1_upsert
 from starload.plans.model import SOURCE_SCHEMA, DimensionSpec
+from starload.sources.buckets import BucketedTable
 from starload.sources.storage import VersionedTable, Warehouse
 
 _SOURCE_TYPES = dict(SOURCE_SCHEMA)
@@ -24,7 +26,10 @@ def dimension_ddl(spec: DimensionSpec) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in cols)
 
 
-def dimension_table(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable:
+def dimension_table(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable | BucketedTable:
+    if spec.rows_per_bucket:
+        return BucketedTable(warehouse.spark, f"{warehouse.root}/gold/{spec.table}", spec.stored_key,
+                             dimension_ddl(spec), spec.stored_columns, spec.rows_per_bucket)
     return warehouse.table(f"gold/{spec.table}", dimension_ddl(spec))
 
 
@@ -46,18 +51,43 @@ def upsert_dimension(current: DataFrame, silver: DataFrame, spec: DimensionSpec)
                        candidate_rows=candidates.count())
 
 
-def load_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec) -> int:
+def register_dimension(warehouse: Warehouse, spec: DimensionSpec, version: int | str) -> None:
+    """Point the dimension's catalog table to a stored version."""
+    table = dimension_table(warehouse, spec)
+    if isinstance(table, BucketedTable):
+        warehouse.register_partitioned(warehouse.gold_schema, spec.table, table.stored(version)[0])
+    else:
+        warehouse.register(warehouse.gold_schema, spec.table, table.version_path(version))
+
+
+def upsert_buckets(table: BucketedTable, silver: DataFrame, spec: DimensionSpec) -> str:
+    """Upsert the batch's candidates into the buckets that hold or will hold them.
+
+    New keys go on from the largest key of all buckets, of which only that
+    column is read."""
+    candidates = latest_candidates(silver, spec).checkpoint(eager=True)
+    touched = table.buckets_of(candidates)
+    if not touched:
+        return table.current_version()
+    merged = scd1_upsert(conform(table.read_buckets(touched), spec), candidates, spec, candidate_rows=candidates.count(),
+                         last_key=max_surrogate_key(table.read(), spec.surrogate_key))
+    return table.write_buckets(merged)
+
+
+def load_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec) -> int | str:
     """Upsert one dimension from a silver batch into its gold table, creating
     the table at its storage path if missing; returns the new version."""
     table = dimension_table(warehouse, spec)
-    version = table.write(upsert_dimension(table.read_or_empty(), silver, spec))
-    warehouse.register(warehouse.gold_schema, spec.table, table.version_path(version))
+    if isinstance(table, BucketedTable) and table.exists():
+        version = upsert_buckets(table, silver, spec)
+    else:
+        version = table.write(upsert_dimension(table.read_or_empty(), silver, spec))
+    register_dimension(warehouse, spec, version)
     return version
 
 
-def adopt_dimension(warehouse: Warehouse, existing: DataFrame, spec: DimensionSpec) -> int:
+def adopt_dimension(warehouse: Warehouse, existing: DataFrame, spec: DimensionSpec) -> int | str:
     """Take over a dimension loaded earlier, as the first stored version."""
-    table = dimension_table(warehouse, spec)
-    version = table.write(conform(existing, spec))
-    warehouse.register(warehouse.gold_schema, spec.table, table.version_path(version))
+    version = dimension_table(warehouse, spec).write(conform(existing, spec))
+    register_dimension(warehouse, spec, version)
     return version

@@ -16,7 +16,7 @@ DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
-def _distinct_estimate(column: str) -> Column:
+def _distinct_estimate(column: str | Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(DISTINCT_LG_K))).cast("double")
 
 
@@ -27,7 +27,7 @@ def approx_athletes_per_team(entries: DataFrame) -> DataFrame:
 
 def approx_events_per_sport(entries: DataFrame) -> DataFrame:
     return (entries.where(F.col("sport").isNotNull()).groupBy("sport")
-            .agg(_distinct_estimate("event").alias("events_estimate")))
+            .agg(_distinct_estimate(F.concat(F.lit("."), "event")).alias("events_estimate")))  # sketches skip empty texts
 
 
 def approx_daily_athletes(entries: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
     touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
     stored = table.read_partitions(touched)
     merged = fact_upsert(stored, grains, spec, combine=combine)
-    table.write_partitions(merged)
-    warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
+    version = table.write_partitions(merged)
+    warehouse.register_partitioned(warehouse.gold_schema, spec.table, table, version)
 
 
 def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES_FACT) -> None:

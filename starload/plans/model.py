@@ -51,6 +51,9 @@ class DimensionSpec:
     surrogate_key: str
     order_by: str = BATCH_COLUMN
     with_bmi: bool = False
+    #: For a dimension that grows with the data: its members lie in buckets of about so
+    #: many, and an upsert rewrites only the buckets it touches. None: always whole.
+    rows_per_bucket: int | None = None
 
     @property
     def stored_columns(self) -> tuple[str, ...]:
@@ -81,7 +84,7 @@ ATHLETE = DimensionSpec(
     name="athlete", table="dim_athlete", business_key="id", stored_key="id",
     attributes=(("name", "name"), ("sex", "sex"), ("age", "age"),
                 ("height", "height"), ("weight", "weight")),
-    surrogate_key="dim_athlete_key", with_bmi=True)
+    surrogate_key="dim_athlete_key", with_bmi=True, rows_per_bucket=1_000_000)
 
 COUNTRY = DimensionSpec(
     name="country", table="dim_country", business_key="country",

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -145,31 +146,31 @@ def rebuild_silver(warehouse: Warehouse) -> str | None:
 
 
 def pending_run(warehouse: Warehouse, lower, upper, advance: bool) -> dict | None:
-    """The newest stopped run above ``lower`` that the next call would resume."""
+    """The newest run above ``lower``, which the next call would resume, if it was
+    stopped. Runs stopped before a finished one are past."""
     for state in reversed(warehouse.load_run_states()):
-        if state.get("finished"):
-            continue
         if state["lower"] == lower and state["advance"] == advance and (
                 upper is None or state["upper"] == upper):
-            return state
+            return None if state.get("finished") else state
     return None
 
 
 def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN,
                          upper: str | None = None, advance: bool = True,
-                         stop_after: str | None = None) -> RunSummary:
+                         stop_after: str | None = None, fresh: bool = False,
+                         bookmark: Callable[[], str | None] | None = None) -> RunSummary:
     """Load the batch above the bookmark (or ``lower < Date_ID <= upper``
     when given) into bronze, silver, the dimensions and the fact, then
     advance the bookmark to the upper bound (unless ``advance`` is False).
 
-    ``stop_after`` names a stage after which the run raises ``StageStop``,
-    for restart drills."""
-    spark = warehouse.spark
+    A stopped run with these bounds is finished with the batch it had landed;
+    ``fresh`` reads the source again instead, for rows that arrived since.
+    ``bookmark`` reads the current bookmark if it is kept elsewhere (see
+    ``continue_run``). ``stop_after`` names a stage after which the run raises
+    ``StageStop``, for restart drills."""
     warehouse.ensure_namespaces()
-    marks = bookmark_table(warehouse)
-    previous = stored_bookmark(marks)
-    lo = previous if lower is _OPEN else lower
-    state = pending_run(warehouse, lo, upper, advance)
+    lo = bookmark_value(warehouse) if lower is _OPEN else lower
+    state = None if fresh else pending_run(warehouse, lo, upper, advance)
     if state is None:
         hi = high_watermark(source, above=lo) if upper is None else upper
         batch = batch_rows(source, lo, hi)
@@ -179,6 +180,21 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
                  "lower": lo, "upper": hi, "advance": advance, "done": {},
                  "started": time.time(), "finished": False}
         warehouse.save_run_state(state["run_id"], state)
+    if bookmark is None and advance and lower is _OPEN:
+        bookmark = partial(bookmark_value, warehouse)
+    return continue_run(warehouse, source, state, stop_after, bookmark)
+
+
+def continue_run(warehouse: Warehouse, source: DataFrame, state: dict, stop_after: str | None = None,
+                 bookmark: Callable[[], str | None] | None = None) -> RunSummary:
+    """Carry out the stages of a run that are not done yet.
+
+    With ``bookmark`` the run loads what lies above it, and gives way to a
+    faster one: if the bookmark has left the run's lower bound before a stage
+    of gold, another run has loaded newer rows, and this one ends without
+    writing older values over them. What the other one did not reach still lies
+    above the bookmark and is loaded by the next run."""
+    spark = warehouse.spark
     run_id, lo, hi, done = state["run_id"], state["lower"], state["upper"], state["done"]
 
     def finish(stage: str, value) -> None:
@@ -187,8 +203,18 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
         if stop_after == stage:
             raise StageStop(f"stopped after {stage}")
 
+    def end(loaded: bool) -> RunSummary:
+        state["finished"] = True
+        warehouse.save_run_state(run_id, state)
+        return RunSummary(run_id, lo, hi, loaded=loaded, bronze_path=done["bronze"], versions=dict(done))
+
+    def overtaken() -> bool:
+        return bookmark is not None and bookmark() != lo
+
     if "bronze" not in done:
         finish("bronze", warehouse.land_batch(batch_rows(source, lo, hi), lo, hi))
+    if overtaken():
+        return end(loaded=False)
     if "silver" not in done:
         finish("silver", write_silver(warehouse, spark.read.parquet(done["bronze"])))
     silver = spark.read.parquet(done["silver"]).select(*SILVER_COLUMNS)
@@ -202,16 +228,16 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
             finish(spec.table, version)
     dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in DIMENSIONS}
     if "fact" not in done:
+        if overtaken():
+            return end(loaded=False)
         load_fact(warehouse, silver, dims)
         finish("fact", True)
-    if advance and "bookmark" not in done:
-        if previous is None or hi > previous:
-            advance_bookmark(marks, hi)
+    if state["advance"] and "bookmark" not in done:
+        current = bookmark_value(warehouse)
+        if current is None or hi > current:
+            advance_bookmark(bookmark_table(warehouse), hi)
         finish("bookmark", hi)
-    state["finished"] = True
-    warehouse.save_run_state(run_id, state)
-    return RunSummary(run_id, lo, hi, loaded=True, bronze_path=done["bronze"],
-                      versions={k: v for k, v in done.items()})
+    return end(loaded=True)
 
 
 def store_bookmark(warehouse: Warehouse, value: str | None) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import key_lookup, size_checked_broadcast
 from starload.operators.merge import fact_grains
-from starload.plans.dimensions import dimension_table
+from starload.plans.dimensions import dimension_table, register_dimension
 from starload.plans.facts import fact_table
 from starload.plans.model import DIMENSIONS, GAMES_FACT, DimensionSpec
 from starload.plans.pipeline import current_dimensions, current_fact
@@ -49,9 +49,7 @@ def merge_duplicate_members(warehouse: Warehouse) -> None:
     stored.write_partitions(fact_grains(fact, GAMES_FACT), replace_all=True)
     warehouse.register_partitioned(warehouse.gold_schema, GAMES_FACT.table, stored)
     for spec in DIMENSIONS:
-        table = dimension_table(warehouse, spec)
-        version = table.write(one_member_per_key(dims[spec.name], spec))
-        warehouse.register(warehouse.gold_schema, spec.table, table.version_path(version))
+        register_dimension(warehouse, spec, dimension_table(warehouse, spec).write(one_member_per_key(dims[spec.name], spec)))
 
 
 def _member_ctes(name: str, table: str, key: str, surrogate: str) -> str:

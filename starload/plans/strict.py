@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.plans.incremental import batch_rows, high_watermark
-from starload.plans.pipeline import bookmark_value, run_incremental_load
-from starload.sources.storage import Warehouse
+from starload.plans.pipeline import bookmark_value, continue_run, run_incremental_load
+from starload.sources.storage import StageStop, Warehouse
 
 #: Business key of each dimension and the attributes of which a batch may hold one version.
 VERSIONED = {
@@ -40,15 +39,23 @@ def batch_conflicts(batch: DataFrame) -> DataFrame:
 def strict_incremental_load(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     """Load the batch above the bookmark if it has no conflict. Otherwise leave
     gold and the bookmark as they are. Returns the conflicts, as stored under
-    ``control/conflicts``."""
-    lower = bookmark_value(warehouse)
-    upper = high_watermark(source, above=lower)
+    ``control/conflicts``.
+
+    The landed batch is checked, and the load goes on with it, so rows that reach
+    the source in between wait for the next run."""
     found = warehouse.table("control/conflicts", CONFLICT_DDL)
-    version = found.write(batch_conflicts(batch_rows(source, lower, upper)))
-    conflicts = found.read(version)
-    if upper is not None and conflicts.isEmpty():
-        run_incremental_load(warehouse, source, upper=upper)
-    return conflicts
+    bookmark = partial(bookmark_value, warehouse)
+    try:
+        run_incremental_load(warehouse, source, stop_after="bronze", fresh=True)
+    except StageStop:
+        run = warehouse.load_run_states()[-1]
+        conflicts = found.read(found.write(batch_conflicts(warehouse.spark.read.parquet(run["done"]["bronze"]))))
+        if conflicts.isEmpty():
+            continue_run(warehouse, source, run, bookmark=bookmark)
+        else:
+            warehouse.save_run_state(run["run_id"], run | {"finished": True})
+        return conflicts
+    return found.read(found.write(batch_conflicts(source.limit(0))))
 
 
 _VERSIONS_SQL = """

@@ -26,6 +26,8 @@ from starload.sources import fs
 
 _VERSION = re.compile(r"^v(\d{8})$")
 SUCCESS = "_SUCCESS"
+# The folder name under which Spark writes the partition of NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedTable:
@@ -110,9 +112,13 @@ class PartitionedTable:
         names = fs.list_children(self.spark, self.path)
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
-    def current_folders(self) -> dict[str, str]:
-        """partition folder name (``col=value``) -> path of its current copy."""
-        committed = set(self._committed())
+    def current_version(self) -> int | None:
+        return max(self._committed(), default=None)
+
+    def current_folders(self, as_of: int | None = None) -> dict[str, str]:
+        """partition folder name (``col=value``) -> path of its current copy, or
+        of the copy that was current after version ``as_of``."""
+        committed = {v for v in self._committed() if as_of is None or v <= as_of}
         replacing = {int(name) for name in fs.list_children(self.spark, f"{self.path}/_replacing")}
         oldest = max(committed & replacing, default=0)
         current: dict[str, tuple[int, str]] = {}
@@ -127,7 +133,7 @@ class PartitionedTable:
         return bool(self._committed())
 
     def folder_name(self, value) -> str:
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        text = NULL_FOLDER if value is None else str(value)
         return f"{self.partition_column}={text}"
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
@@ -136,25 +142,30 @@ class PartitionedTable:
         return (self.spark.read.schema(f"{self.schema_ddl}, version int")
                 .option("basePath", self.path).parquet(*paths).select(*self.column_order))
 
-    def read(self) -> DataFrame:
-        return self._read_paths(sorted(self.current_folders().values()))
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self._read_paths(sorted(self.current_folders(as_of).values()))
 
     def read_or_empty(self) -> DataFrame:
         return self.read()
 
+    def written_folders(self, version: int) -> dict[str, str]:
+        """partition folder name -> path of the partitions that a version wrote."""
+        folders = fs.glob_paths(self.spark, f"{self.path}/version={version}/{self.partition_column}=*")
+        return {folder.rsplit("/", 1)[1]: folder for folder in folders}
+
     def read_partitions(self, values: list) -> DataFrame:
         """Only the current copies of the partitions holding ``values``."""
         current = self.current_folders()
         wanted = {self.folder_name(v) for v in values}
         return self._read_paths(sorted(p for n, p in current.items() if n in wanted))
 
-    def write_partitions(self, df: DataFrame, replace_all: bool = False) -> None:
+    def write_partitions(self, df: DataFrame, replace_all: bool = False) -> int:
         """Write the partitions ``df`` holds as new current copies, in one
         version: readers see all of them or, before the commit, none. With
         ``replace_all`` partitions that ``df`` lacks end with the commit.
 
         The rebalance hint sizes the files: small partitions get one each,
-        and a large one is split over several tasks."""
+        and a large one is split over several tasks. Returns the version."""
         existing = self._all_versions()
         version = (existing[-1] if existing else 0) + 1
         if replace_all:
@@ -162,6 +173,7 @@ class PartitionedTable:
         (df.select(*self.column_order).hint("rebalance", F.col(self.partition_column))
          .write.mode("errorifexists").partitionBy(self.partition_column)
          .parquet(f"{self.path}/version={version}"))
+        return version
 
 
 class StageStop(RuntimeError):
@@ -228,21 +240,34 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` "
                            f"LOCATION '{self.root}/{name}'")
 
-    def register_partitioned(self, namespace: str, name: str, table: "PartitionedTable") -> None:
-        """Expose the current copies of a copy-on-write table as catalog view
-        ``namespace.name`` over its storage folder (a convenience for SQL
-        users: the loads read the table from storage)."""
-        terms = []
-        for folder_name, path in sorted(table.current_folders().items()):
-            version = int(path.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1])
-            value = folder_name.split("=", 1)[1]
-            key = (f"`{table.partition_column}` IS NULL" if value == "__HIVE_DEFAULT_PARTITION__"
-                   else f"`{table.partition_column}` = {value}")
-            terms.append(f"(version = {version} AND {key})")
-        where = " OR ".join(terms) if terms else "false"
-        cols = ", ".join(f"`{c}`" for c in table.column_order)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {cols} "
-                       f"FROM parquet.`{table.path}` WHERE {where}")
+    def register_partitioned(self, namespace: str, name: str, table: "PartitionedTable",
+                             version: int | None = None) -> None:
+        """Expose a copy-on-write table as catalog table ``namespace.name``, in which
+        every partition has a location of its own.
+
+        With ``version`` only the partitions that it wrote are pointed to their new
+        copies; the others are neither listed nor changed. Without it, or if the
+        catalog lacks the table, the table is registered anew. A convenience
+        for SQL users: the loads read the table from storage."""
+        full = f"`{namespace}`.`{name}`"
+        column = table.partition_column
+        known = version is not None and self.spark.catalog.tableExists(f"{namespace}.{name}")
+        folders = table.written_folders(version) if known else table.current_folders()
+        if not known:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")  # external: its files stay
+            kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.read_partitions([]).schema)
+            self.spark.sql(f"CREATE TABLE {full} ({kinds}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{table.path}'")
+        held = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {full}").collect()} if known else set()
+        added = []
+        for folder, path in folders.items():
+            value = folder.split("=", 1)[1]
+            partition = f"PARTITION (`{column}` = {'NULL' if value == NULL_FOLDER else value})"
+            if folder in held:
+                self.spark.sql(f"ALTER TABLE {full} {partition} SET LOCATION '{path}'")
+            else:
+                added.append(f"{partition} LOCATION '{path}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {full} ADD {' '.join(added)}")
 
     def register(self, namespace: str, table: str, path: str,
                  partition_column: str | None = None) -> None:

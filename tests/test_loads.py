@@ -3,7 +3,7 @@
 import pytest
 
 from starload.jobs import loads as jobs
-from starload.plans import audits, load_sql, repair, strict, wide
+from starload.plans import audits, deletions, load_sql, repair, strict, wide
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -31,6 +31,8 @@ CASES = {
     "strict_load": strict.BATCH_CONFLICTS_SQL,
     "merge_duplicate_members": repair.MERGED_FACT_SQL,
     "star_wide_extract": wide.WIDE_ENTRIES_SQL,
+    "overlapping_loads": load_sql.DIM_ATHLETE_LOAD_SQL,
+    "source_deletions_to_gold": deletions.REMAINING_FACT_SQL,
 }
 
 
@@ -48,6 +50,7 @@ def test_load_matches_sql(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["incremental_load", "first_load", "backfill_range",
                                   "silver_rebuild", "dim_athlete_load",
+                                  "overlapping_loads", "source_deletions_to_gold",
                                   "incremental_batch_summary", "bookmark_skipped_rows"])
 def test_load_matches_sql_on_odd_rows(spark, data_root, name):
     _check(spark, f"{data_root}/odd", name, CASES[name])
@@ -55,3 +58,10 @@ def test_load_matches_sql_on_odd_rows(spark, data_root, name):
 
 def test_incremental_load_at_larger_scale(spark, data_root):
     _check(spark, f"{data_root}/sf0.01", "incremental_load", CASES["incremental_load"])
+
+
+def test_silver_of_an_empty_source(spark, data_root, tmp_path):
+    for table in ("entry_rows", "load_marks"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    rebuilt = jobs.silver_rebuild(spark, str(tmp_path))
+    assert rebuilt.count() == 0 and rebuilt.columns[-1] == "BMI"
