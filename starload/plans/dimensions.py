@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.aggregates import max_surrogate_key
-from starload.operators.merge import latest_candidates, scd1_upsert
+from starload.operators.merge import VERSION, latest_candidates, scd1_upsert
 from starload.plans.model import SOURCE_SCHEMA, DimensionSpec
 from starload.sources.buckets import BucketedTable
 from starload.sources.storage import VersionedTable, Warehouse
@@ -60,18 +60,17 @@ def register_dimension(warehouse: Warehouse, spec: DimensionSpec, version: int |
         warehouse.register(warehouse.gold_schema, spec.table, table.version_path(version))
 
 
-def upsert_buckets(table: BucketedTable, silver: DataFrame, spec: DimensionSpec) -> str:
-    """Upsert the batch's candidates into the buckets that hold or will hold them.
+def upsert_buckets(table: BucketedTable, candidates: DataFrame, spec: DimensionSpec, versioned: bool = False) -> str:
+    """Upsert checkpointed candidates into the buckets that hold or will hold them.
 
     New keys go on from the largest key of all buckets, of which only that
-    column is read."""
-    candidates = latest_candidates(silver, spec).checkpoint(eager=True)
+    column is read. ``versioned`` as in ``scd1_upsert``."""
     touched = table.buckets_of(candidates)
     if not touched:
         return table.current_version()
-    merged = scd1_upsert(conform(table.read_buckets(touched), spec), candidates, spec, candidate_rows=candidates.count(),
-                         last_key=max_surrogate_key(table.read(), spec.surrogate_key))
-    return table.write_buckets(merged)
+    stored = conform(table.read_buckets(touched), spec, keep=(VERSION,) if versioned else ())
+    return table.write_buckets(scd1_upsert(stored, candidates, spec, candidate_rows=candidates.count(), versioned=versioned,
+                                           last_key=max_surrogate_key(table.read(), spec.surrogate_key)))
 
 
 def load_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec) -> int | str:
@@ -79,7 +78,7 @@ def load_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec)
     the table at its storage path if missing; returns the new version."""
     table = dimension_table(warehouse, spec)
     if isinstance(table, BucketedTable) and table.exists():
-        version = upsert_buckets(table, silver, spec)
+        version = upsert_buckets(table, latest_candidates(silver, spec).checkpoint(eager=True), spec)
     else:
         version = table.write(upsert_dimension(table.read_or_empty(), silver, spec))
     register_dimension(warehouse, spec, version)

@@ -28,11 +28,12 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema_ddl: str, batches: range | None = None) -> DataFrame:
     """Every micro-batch stored so far (one committed attempt each), with its
-    batch number."""
+    batch number; with ``batches`` only those, without listing the others."""
     chosen: dict[str, str] = {}
-    for marker in fs.glob_paths(spark, f"{root}/batch=*/attempt=*/{SUCCESS}"):
+    folders = [f"{root}/batch=*"] if batches is None else [batch_folder(root, number) for number in batches]
+    for marker in (path for folder in folders for path in fs.glob_paths(spark, f"{folder}/attempt=*/{SUCCESS}")):
         attempt = marker.rsplit("/", 1)[0]
         batch = attempt.rsplit("/", 2)[-2]
         chosen[batch] = min(chosen.get(batch, attempt), attempt)

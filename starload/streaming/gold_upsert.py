@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.merge import VERSION, latest_candidates, scd1_upsert
-from starload.plans.dimensions import conform, dimension_ddl
+from starload.plans.dimensions import conform, dimension_ddl, upsert_buckets
 from starload.plans.facts import in_business_terms, load_fact
 from starload.plans.model import DIMENSIONS, SOURCE_DDL, SOURCE_SCHEMA, DimensionSpec
 from starload.plans.pipeline import current_fact
 from starload.plans.silver import silver_rows
+from starload.sources.buckets import BucketedTable
 from starload.sources.storage import VersionedTable, Warehouse
 from starload.streaming.common import file_stream, run_available
 
@@ -34,8 +35,11 @@ def version_ddl(spec: DimensionSpec) -> str:
     return f"struct<{','.join(fields)}>"
 
 
-def streaming_dimension(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable:
+def streaming_dimension(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable | BucketedTable:
     ddl = f"{dimension_ddl(spec)}, `{VERSION}` {version_ddl(spec)}"
+    if spec.rows_per_bucket:
+        return BucketedTable(warehouse.spark, f"{warehouse.root}/gold/{spec.table}", spec.stored_key, ddl,
+                             (*spec.stored_columns, VERSION), spec.rows_per_bucket)
     return warehouse.table(f"gold/{spec.table}", ddl)
 
 
@@ -46,9 +50,10 @@ def upsert_micro_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int) ->
         return
     def upsert(spec: DimensionSpec) -> DataFrame:
         table = streaming_dimension(warehouse, spec)
-        current = table.read_or_empty()
         candidates = latest_candidates(silver, spec, keep_version=True).checkpoint(eager=True)
-        target = conform(current, spec, keep=(VERSION,))
+        if isinstance(table, BucketedTable) and table.exists():
+            return table.read(upsert_buckets(table, candidates, spec, versioned=True)).drop(VERSION)
+        target = conform(table.read_or_empty(), spec, keep=(VERSION,))
         version = table.write(scd1_upsert(target, candidates, spec,
                                           candidate_rows=candidates.count(), versioned=True))
         return table.read(version).drop(VERSION)

@@ -4,9 +4,10 @@ A dimension member keeps the attributes of its newest row, so a row that comes
 after a newer one is ignored. This stream reports, per delivery day and member,
 how many rows were ignored that way and how many of them said something else.
 
-Each micro-batch stores only the members it changed; what a member was set from
-is the largest version of all earlier micro-batches. A micro-batch that runs again
-therefore sees the same past and reports the same rows. It may bring several whole
+Each micro-batch stores only the members it changed, and now and then a snapshot of
+all members; what a member was set from is its largest version in the last snapshot
+and the micro-batches since, so a trigger costs no more after many earlier ones. A
+micro-batch that runs again sees the same past and reports the same rows. It may bring several whole
 delivery days (as after a longer stop): they count one after the other.
 """
 
@@ -58,10 +59,21 @@ def late_rows(versions: DataFrame, known: DataFrame, spec: DimensionSpec) -> Dat
                  F.sum(F.when(differs, F.col("n")).otherwise(0)).alias("differing_rows")))
 
 
+def known_versions(spark: SparkSession, state: str, schema_ddl: str, batch_id: int, snapshot_every: int) -> DataFrame:
+    """(member, known): what each member was set from before a micro-batch."""
+    last = batch_id // snapshot_every * snapshot_every - 1
+    past = read_batches(spark, f"{state}/changes", schema_ddl, range(last + 1, batch_id))
+    if last >= 0:
+        past = past.unionByName(read_batches(spark, f"{state}/snapshots", schema_ddl, range(last, last + 1)))
+    return past.groupBy("member").agg(F.max("version").alias("known"))
+
+
 def late_rows_stream(spark: SparkSession, landing: str, checkpoint: str, output_root: str,
-                     files_per_batch: int = 1000) -> None:
+                     files_per_batch: int = 1000, snapshot_every: int = 20) -> None:
     """Report on every delivery now in ``landing`` that the checkpoint has not
-    seen, then stop. All files of a delivery day must land together."""
+    seen, then stop. All files of a delivery day must land together. Keep
+    ``snapshot_every`` (micro-batches from one snapshot to the next) as it is
+    for the life of a checkpoint."""
     lines = file_stream(spark, landing, LINES_DDL, files_per_batch).parquet(landing)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -69,13 +81,16 @@ def late_rows_stream(spark: SparkSession, landing: str, checkpoint: str, output_
         reports = []
         for spec in TRACKED:
             state = f"{output_root}/{spec.name}"
-            known = (read_batches(spark, state, f"member string, version {version_ddl(spec)}")
-                     .where(F.col("batch") < batch_id).groupBy("member").agg(F.max("version").alias("known")))
+            ddl = f"member string, version {version_ddl(spec)}"
+            known = known_versions(spark, state, ddl, batch_id, snapshot_every)
             versions = member_versions(rows, spec).checkpoint(eager=True)
             reports.append(late_rows(versions, known, spec))
             newest = versions.groupBy("member").agg(F.max("version").alias("version"))
             write_batch_once(newest.join(known, "member", "left").where("known IS NULL OR version > known")
-                             .select("member", "version"), state, batch_id)
+                             .select("member", "version"), f"{state}/changes", batch_id)
+            if (batch_id + 1) % snapshot_every == 0:
+                whole = newest.unionByName(known.withColumnRenamed("known", "version"))
+                write_batch_once(whole.groupBy("member").agg(F.max("version").alias("version")), f"{state}/snapshots", batch_id)
         write_batch_once(reduce(DataFrame.unionByName, reports), f"{output_root}/report", batch_id)
 
     run_available(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))

@@ -1,5 +1,6 @@
 """Late rows in deliveries, on a few made-up CSV lines."""
 
+from starload.sources import fs
 from starload.streaming.late_rows import late_rows_stream, reported_late_rows
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -35,5 +36,6 @@ def test_late_rows_are_reported_however_the_days_arrive(spark, work_dir):
         root = f"{work_dir}/{name.replace(' ', '-')}"
         for days in triggers:
             land(spark, f"{root}/landing", days)
-            late_rows_stream(spark, f"{root}/landing/*", f"{root}/checkpoint", f"{root}/out")
+            late_rows_stream(spark, f"{root}/landing/*", f"{root}/checkpoint", f"{root}/out", snapshot_every=2)
+        assert fs.exists(spark, f"{root}/out/athlete/snapshots/batch=0000000001") == (len(triggers) > 1)
         assert_same_rows(rows_of_spark(reported_late_rows(spark, f"{root}/out")), EXPECTED)
