@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import audits
+from starload.plans.athlete_history import history_with_results, load_athlete_history
 from starload.plans.deletions import remove_gone_athletes
 from starload.plans.dimensions import conform, dimension_table, load_dimension, upsert_dimension
 from starload.plans.facts import batch_grains
+from starload.plans.games_dimension import add_games_dimension, fact_by_games
 from starload.plans.incremental import batch_rows, high_watermark, read_bookmark
 from starload.plans.model import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, PRIOR_GOLD_TABLES
 from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value, continue_run, current_dimensions,
@@ -151,6 +153,24 @@ def source_deletions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_fact(warehouse)
 
 
+def games_dimension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier load's fact after it got a fifth dimension, the games."""
+    warehouse, folder = _warehouse(spark, data_dir, "games", parts=("date", "fact"))
+    add_games_dimension(warehouse, folder.entries())
+    return fact_by_games(warehouse)
+
+
+def athlete_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every athlete. The rows above the bookmark are loaded first and
+    the older ones after them, as when history is filled in later."""
+    warehouse, folder = _warehouse(spark, data_dir, "history", adopt=False)
+    source, bookmark = folder.entries(), read_bookmark(folder.marks())
+    load_athlete_history(warehouse, batch_rows(source, bookmark, None))
+    if bookmark is not None:
+        load_athlete_history(warehouse, batch_rows(source, None, bookmark))
+    return history_with_results(warehouse)
+
+
 def star_wide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier load's fact with all its members' attributes, written as one table."""
     root = new_work_folder(spark, "wide")

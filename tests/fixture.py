@@ -17,7 +17,7 @@ ROWS = [
 
 
 def source_row(date_id, athlete, height, weight, team, noc, event, medal, **extra):
-    day = int(date_id[2:]) + 10
+    day = int(date_id[2:]) + 10 if date_id else None
     row = {"Date_ID": date_id, "Day": day, "Month": 8, "Year": 2016, "id": athlete,
            "name": f"Athlete {athlete}", "sex": "F", "age": 25, "height": height,
            "weight": weight, "team": team, "noc": noc, "games": "2016 Summer",
