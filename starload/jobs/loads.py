@@ -23,12 +23,13 @@ from starload.plans.pipeline import (ALL_PARTS, adopt_prior_star, bookmark_value
                                      run_incremental_load, star_in_business_terms,
                                      store_bookmark, write_silver)
 from starload.plans.repair import merge_duplicate_members as repair_star
+from starload.plans.sales import SALES_STAR, order_lines, sales_with_members
 from starload.plans.silver import silver_rows
 from starload.plans.strict import strict_incremental_load
 from starload.plans.wide import wide_entries
 from starload.session import new_work_folder
 from starload.sources.storage import StageStop, Warehouse
-from starload.sources.tables import SourceFolder
+from starload.sources.tables import SourceFolder, read_table
 
 
 def _warehouse(spark: SparkSession, data_dir: str, label: str, adopt: bool = True,
@@ -171,6 +172,16 @@ def athlete_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_with_results(warehouse)
 
 
+def sales_star_load(spark: SparkSession, data_dir: str, first_until: str = "1998-12-31") -> DataFrame:
+    """Order lines loaded into a star of their own in two incremental runs, the first up
+    to the day ``first_until``; the final fact with attributes of its members."""
+    warehouse = Warehouse(spark, new_work_folder(spark, "sales"), silver_schema="silver_sales", gold_schema="gold_sales")
+    lines = order_lines(*[read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "part", "supplier")])
+    run_incremental_load(warehouse, lines, upper=first_until, model=SALES_STAR)
+    run_incremental_load(warehouse, lines, model=SALES_STAR)
+    return sales_with_members(warehouse)
+
+
 def star_wide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier load's fact with all its members' attributes, written as one table."""
     root = new_work_folder(spark, "wide")

@@ -89,11 +89,13 @@ def scd1_upsert(target: DataFrame, candidates: DataFrame, spec: DimensionSpec,
 
 
 def fact_grains(resolved: DataFrame, spec: FactSpec) -> DataFrame:
-    """One row per grain (equal surrogate keys, NULL equal to NULL) with its
-    chosen medal, in stored column order."""
-    return (resolved.groupBy(*spec.key_columns)
-            .agg(best_medal(spec.measure).alias(spec.measure))
-            .select(*spec.stored_columns))
+    """One row per grain (equal keys, NULL equal to NULL) with its chosen
+    measures, in stored column order."""
+    grouped = resolved.groupBy(*spec.key_columns)
+    if spec.largest_measures:
+        return grouped.agg(F.max(F.struct(*spec.measure_columns)).alias("_m")).select("_m.*", *spec.key_columns)
+    medal, = spec.measure_columns
+    return grouped.agg(best_medal(medal).alias(medal)).select(*spec.stored_columns)
 
 
 def null_safe_keys(left_alias: str, right_alias: str, keys: tuple[str, ...]):

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from starload.operators.aggregates import max_surrogate_key
 from starload.operators.merge import VERSION, latest_candidates, scd1_upsert
-from starload.plans.model import SOURCE_SCHEMA, DimensionSpec
+from starload.plans.model import DimensionSpec
 from starload.sources.buckets import BucketedTable
 from starload.sources.storage import VersionedTable, Warehouse
 
-_SOURCE_TYPES = dict(SOURCE_SCHEMA)
-_SOURCE_TYPES["country"] = _SOURCE_TYPES["team"]
-
 
 def dimension_ddl(spec: DimensionSpec) -> str:
     """Stored schema: business key, attributes, BMI if any, surrogate key."""
-    cols = [(spec.stored_key, _SOURCE_TYPES[spec.business_key])]
-    cols += [(dst, _SOURCE_TYPES[src]) for src, dst in spec.attributes]
+    types = dict(spec.silver_schema)
+    cols = [(spec.stored_key, types[spec.business_key])]
+    cols += [(dst, types[src]) for src, dst in spec.attributes]
     if spec.with_bmi:
         cols.append(("BMI", "double"))
     cols.append((spec.surrogate_key, "bigint"))

@@ -1,8 +1,8 @@
 """The fact: key resolution against the dimensions, grain selection, and a
 partition-scoped upsert.
 
-The fact is partitioned by ``dim_date_key``. A batch only carries grains of
-its own competition days, so an upsert reads and rewrites just those
+The fact is partitioned by time (that of the games by ``dim_date_key``). A batch
+only carries grains of its own days, so an upsert reads and rewrites just those
 partitions: its cost follows the batch, not the size of the fact.
 """
 
@@ -17,15 +17,12 @@ from starload.plans.model import GAMES_FACT, FactSpec
 from starload.plans.quality import key_to_business_key
 from starload.sources.storage import PartitionedTable, Warehouse
 
-FACT_DDL = ("medal string, dim_athlete_key bigint, dim_date_key bigint, "
-            "dim_event_key bigint, dim_country_key bigint")
-PARTITION_COLUMN = "dim_date_key"
 BUSINESS_COLUMNS = ("id", "Date_ID", "event", "country", "medal")
 
 
 def fact_table(warehouse: Warehouse, spec: FactSpec = GAMES_FACT) -> PartitionedTable:
     return PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/{spec.table}",
-                            PARTITION_COLUMN, FACT_DDL, spec.stored_columns)
+                            spec.partition_column, spec.ddl, spec.stored_columns)
 
 
 def resolve_fact_keys(silver: DataFrame, dims: dict[str, DataFrame],
@@ -37,7 +34,7 @@ def resolve_fact_keys(silver: DataFrame, dims: dict[str, DataFrame],
         dim = dims[d.name]
         lookups.append((d.business_key, d.surrogate_key,
                         key_lookup(dim, d.stored_key, d.surrogate_key), dim))
-    rows = silver.select(spec.measure, *[d.business_key for d in spec.dimensions])
+    rows = silver.select(*spec.measure_columns, *[name for name, _ in spec.own_keys], *[d.business_key for d in spec.dimensions])
     return star_key_join(rows, lookups).select(*spec.stored_columns)
 
 
@@ -59,7 +56,7 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
     grains = batch_grains(silver, dims, spec).checkpoint(eager=True)
     # Touched partitions: one per competition day of the batch, so the list
     # is bounded by the calendar, not by the data.
-    touched = [r[0] for r in grains.select(PARTITION_COLUMN).distinct().collect()]
+    touched = [r[0] for r in grains.select(spec.partition_column).distinct().collect()]
     stored = table.read_partitions(touched)
     merged = fact_upsert(stored, grains, spec, combine=combine)
     version = table.write_partitions(merged)
@@ -69,8 +66,7 @@ def load_fact(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame
 def adopt_fact(warehouse: Warehouse, existing: DataFrame, spec: FactSpec = GAMES_FACT) -> None:
     """Take over a fact loaded earlier (rows as they are, repeats kept)."""
     table = fact_table(warehouse, spec)
-    typed = existing.select(*[F.col(c).cast(t.split()[1]).alias(c) for c, t in
-                              zip(spec.stored_columns, FACT_DDL.split(", "))])
+    typed = existing.select(*[F.col(name).cast(kind).alias(name) for name, kind in spec.stored_types.items()])
     table.write_partitions(typed)
     warehouse.register_partitioned(warehouse.gold_schema, spec.table, table)
 
@@ -84,4 +80,5 @@ def in_business_terms(fact: DataFrame, dims: dict[str, DataFrame],
         lookup = key_to_business_key(dims[d.name], d)
         out = out.join(size_checked_broadcast(lookup, bounded_by=dims[d.name]),
                        d.surrogate_key, "left")
-    return out.select(*[F.col(d.stored_key) for d in spec.dimensions], spec.measure)
+    return out.select(*[F.col(d.stored_key) for d in spec.dimensions], *[name for name, _ in spec.own_keys],
+                      *spec.measure_columns)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import key_lookup, size_checked_broadcast
 from starload.plans.dimensions import dimension_table, load_dimension
-from starload.plans.facts import FACT_DDL, PARTITION_COLUMN
 from starload.plans.model import DATE, GAMES_FACT, DimensionSpec
 from starload.plans.quality import key_to_business_key
 from starload.sources.storage import PartitionedTable, Warehouse
@@ -23,8 +22,8 @@ GAMES = DimensionSpec(
 
 def fact_with_games(warehouse: Warehouse) -> PartitionedTable:
     """The stored fact with its games key, NULL in days written before they had one."""
-    return PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/{GAMES_FACT.table}", PARTITION_COLUMN,
-                            f"{FACT_DDL}, {GAMES.surrogate_key} bigint", (*GAMES_FACT.stored_columns, GAMES.surrogate_key))
+    return PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/{GAMES_FACT.table}", GAMES_FACT.partition_column,
+                            f"{GAMES_FACT.ddl}, {GAMES.surrogate_key} bigint", (*GAMES_FACT.stored_columns, GAMES.surrogate_key))
 
 
 def games_of_days(dates: DataFrame, games: DataFrame, entries: DataFrame) -> DataFrame:
@@ -50,11 +49,11 @@ def add_games_dimension(warehouse: Warehouse, entries: DataFrame) -> int:
 
     def keyed(fact: DataFrame) -> DataFrame:
         found = keys.withColumnRenamed(GAMES.surrogate_key, "_found")
-        return fact.join(size_checked_broadcast(found), PARTITION_COLUMN, "left")
+        return fact.join(size_checked_broadcast(found), DATE.surrogate_key, "left")
 
     table = fact_with_games(warehouse)
     outdated = keyed(table.read()).where(~F.col(GAMES.surrogate_key).eqNullSafe(F.col("_found")))
-    days = [row[0] for row in outdated.select(PARTITION_COLUMN).distinct().collect()]  # bounded by the calendar
+    days = [row[0] for row in outdated.select(DATE.surrogate_key).distinct().collect()]  # bounded by the calendar
     if days:
         rows = keyed(table.read_partitions(days)).withColumn(GAMES.surrogate_key, F.col("_found"))
         table.write_partitions(rows)

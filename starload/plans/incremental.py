@@ -36,9 +36,9 @@ def high_watermark(source: DataFrame, column: str = BATCH_COLUMN,
     return rows.select(F.max(column).alias("max_date")).first()[0]
 
 
-def batch_rows(source: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
-    """Source rows with ``lower < Date_ID <= upper`` as strings."""
-    return range_filter(source, BATCH_COLUMN, lower, upper)
+def batch_rows(source: DataFrame, lower: str | None, upper: str | None, column: str = BATCH_COLUMN) -> DataFrame:
+    """Source rows with ``lower < column <= upper`` as strings."""
+    return range_filter(source, column, lower, upper)
 
 
 def bookmark_frame(spark: SparkSession, value: str | None) -> DataFrame:

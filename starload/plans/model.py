@@ -1,14 +1,17 @@
 """The data model: source columns, the four Type 1 dimensions and the fact.
 
 A dimension is described by a spec (business key, attributes, surrogate key
-and how to choose one version per key), so the same upsert code serves all
-four; the games model is one configuration of it.
+and how to choose one version per key), and a star by a ``StarModel``, so the
+same loader serves any subject; the games model is one configuration of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 # The 18 source columns in source order, with their Spark types.
 SOURCE_SCHEMA = (
     ("Date_ID", "string"), ("Day", "int"), ("Month", "int"), ("Year", "int"),
@@ -24,7 +27,8 @@ SOURCE_DDL = ", ".join(f"{name} {kind}" for name, kind in SOURCE_SCHEMA)
 
 # Silver renames team to country and appends BMI.
 SILVER_RENAMES = {"team": "country"}
-SILVER_COLUMNS = tuple(SILVER_RENAMES.get(c, c) for c in SOURCE_COLUMNS) + ("BMI",)
+SILVER_SCHEMA = tuple((SILVER_RENAMES.get(name, name), kind) for name, kind in SOURCE_SCHEMA) + (("BMI", "double"),)
+SILVER_COLUMNS = tuple(name for name, _ in SILVER_SCHEMA)
 
 # The bookmark column (the largest Date_ID already extracted).
 BOOKMARK_COLUMN = "last_load"
@@ -54,6 +58,8 @@ class DimensionSpec:
     #: For a dimension that grows with the data: its members lie in buckets of about so
     #: many, and an upsert rewrites only the buckets it touches. None: always whole.
     rows_per_bucket: int | None = None
+    #: Names and types of the silver columns that the attributes come from.
+    silver_schema: tuple[tuple[str, str], ...] = SILVER_SCHEMA
 
     @property
     def stored_columns(self) -> tuple[str, ...]:
@@ -64,20 +70,55 @@ class DimensionSpec:
 
 @dataclass(frozen=True)
 class FactSpec:
-    """The fact: one surrogate key per dimension, plus the medal measure."""
+    """The fact: its measures, one surrogate key per dimension, and ``own_keys``, which
+    tell rows apart without a dimension (such as a line number).
+
+    Several source rows may share all keys. With ``largest_measures`` the row with the
+    largest measures in order is kept, NULLs lowest; otherwise the one measure is a
+    medal, and the best is kept. An upsert rewrites the touched values of
+    ``partition_column``, so that all rows with equal keys must share one."""
 
     table: str = "fact_tbl"
-    measure: str = "medal"
+    measures: tuple[tuple[str, str], ...] = (("medal", "string"),)
     dimensions: tuple[DimensionSpec, ...] = field(default_factory=tuple)
+    own_keys: tuple[tuple[str, str], ...] = ()
+    partition_column: str = "dim_date_key"
+    largest_measures: bool = False
+
+    @property
+    def measure_columns(self) -> tuple[str, ...]:
+        return tuple(name for name, _ in self.measures)
 
     @property
     def key_columns(self) -> tuple[str, ...]:
-        return tuple(d.surrogate_key for d in self.dimensions)
+        return tuple(name for name, _ in self.own_keys) + tuple(d.surrogate_key for d in self.dimensions)
 
     @property
     def stored_columns(self) -> tuple[str, ...]:
-        # Stored order: measure, then athlete, date, event and country keys.
-        return (self.measure, *self.key_columns)
+        # Stored order: measures, then keys (of the games: athlete, date, event, country).
+        return (*self.measure_columns, *self.key_columns)
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        return {**dict.fromkeys(self.stored_columns, "bigint"), **dict(self.measures), **dict(self.own_keys)}
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.stored_types.items())
+
+
+@dataclass(frozen=True)
+class StarModel:
+    """All that the incremental loader needs to know of a subject.
+
+    ``batch_column`` is the text column that the bookmark bounds; ``enrich`` turns source
+    rows into silver rows, which are stored in the order of ``silver_order``."""
+
+    fact: FactSpec
+    dimensions: tuple[DimensionSpec, ...]
+    enrich: Callable[[DataFrame], DataFrame]
+    silver_order: tuple[str, ...]
+    batch_column: str = BATCH_COLUMN
 
 
 ATHLETE = DimensionSpec(

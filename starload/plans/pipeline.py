@@ -1,7 +1,7 @@
 """One incremental run from the source to the gold star, safe to restart.
 
-Stages, in order: bronze copy, silver, the four dimensions, the fact, the
-bookmark. A run first fixes its bounds and records them with its progress
+Stages, in order: bronze copy, silver, the dimensions, the fact, the
+bookmark. What the star holds is told by a ``StarModel``, by default the games. A run first fixes its bounds and records them with its progress
 under ``control/runs``; a run stopped after any stage is finished by the
 next call on the same storage (also from a new session), which reuses the
 recorded bounds and skips completed stages. Every stage writes a new
@@ -25,8 +25,8 @@ from starload.plans.facts import adopt_fact, fact_table, in_business_terms, load
 from starload.plans.incremental import (BOOKMARK_DDL, advance_bookmark, batch_rows,
                                         bookmark_frame, high_watermark, read_bookmark,
                                         stored_bookmark)
-from starload.plans.model import DIMENSIONS, PRIOR_GOLD_TABLES, SILVER_COLUMNS
-from starload.plans.silver import silver_layout, silver_rows
+from starload.plans.model import DIMENSIONS, PRIOR_GOLD_TABLES, StarModel
+from starload.plans.silver import GAMES_STAR, silver_layout
 from starload.sources.storage import StageStop, VersionedTable, Warehouse
 from starload.sources.tables import SourceFolder
 
@@ -96,10 +96,11 @@ def extract_to_bronze(warehouse: Warehouse, source: DataFrame, lower: str | None
     return warehouse.land_batch(batch, lower, upper)
 
 
-def write_silver(warehouse: Warehouse, bronze: DataFrame, global_sort: bool = False) -> str:
+def write_silver(warehouse: Warehouse, bronze: DataFrame, global_sort: bool = False,
+                 model: StarModel = GAMES_STAR) -> str:
     """Replace the silver dataset with the enriched batch (a new version)."""
     table = silver_table(warehouse)
-    version = table.write(silver_layout(silver_rows(bronze), global_sort))
+    version = table.write(silver_layout(model.enrich(bronze), global_sort, model.silver_order))
     path = table.version_path(version)
     warehouse.register(warehouse.silver_schema, "entries", path)
     return path
@@ -158,7 +159,8 @@ def pending_run(warehouse: Warehouse, lower, upper, advance: bool) -> dict | Non
 def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN,
                          upper: str | None = None, advance: bool = True,
                          stop_after: str | None = None, fresh: bool = False,
-                         bookmark: Callable[[], str | None] | None = None) -> RunSummary:
+                         bookmark: Callable[[], str | None] | None = None,
+                         model: StarModel = GAMES_STAR) -> RunSummary:
     """Load the batch above the bookmark (or ``lower < Date_ID <= upper``
     when given) into bronze, silver, the dimensions and the fact, then
     advance the bookmark to the upper bound (unless ``advance`` is False).
@@ -172,8 +174,8 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
     lo = bookmark_value(warehouse) if lower is _OPEN else lower
     state = None if fresh else pending_run(warehouse, lo, upper, advance)
     if state is None:
-        hi = high_watermark(source, above=lo) if upper is None else upper
-        batch = batch_rows(source, lo, hi)
+        hi = high_watermark(source, model.batch_column, above=lo) if upper is None else upper
+        batch = batch_rows(source, lo, hi, model.batch_column)
         if hi is None or batch.limit(1).count() == 0:
             return RunSummary(None, lo, hi, loaded=False)
         state = {"run_id": f"run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}",
@@ -182,11 +184,11 @@ def run_incremental_load(warehouse: Warehouse, source: DataFrame, *, lower=_OPEN
         warehouse.save_run_state(state["run_id"], state)
     if bookmark is None and advance and lower is _OPEN:
         bookmark = partial(bookmark_value, warehouse)
-    return continue_run(warehouse, source, state, stop_after, bookmark)
+    return continue_run(warehouse, source, state, stop_after, bookmark, model)
 
 
 def continue_run(warehouse: Warehouse, source: DataFrame, state: dict, stop_after: str | None = None,
-                 bookmark: Callable[[], str | None] | None = None) -> RunSummary:
+                 bookmark: Callable[[], str | None] | None = None, model: StarModel = GAMES_STAR) -> RunSummary:
     """Carry out the stages of a run that are not done yet.
 
     With ``bookmark`` the run loads what lies above it, and gives way to a
@@ -212,25 +214,25 @@ def continue_run(warehouse: Warehouse, source: DataFrame, state: dict, stop_afte
         return bookmark is not None and bookmark() != lo
 
     if "bronze" not in done:
-        finish("bronze", warehouse.land_batch(batch_rows(source, lo, hi), lo, hi))
+        finish("bronze", warehouse.land_batch(batch_rows(source, lo, hi, model.batch_column), lo, hi))
     if overtaken():
         return end(loaded=False)
     if "silver" not in done:
-        finish("silver", write_silver(warehouse, spark.read.parquet(done["bronze"])))
-    silver = spark.read.parquet(done["silver"]).select(*SILVER_COLUMNS)
-    pending = [spec for spec in DIMENSIONS if spec.table not in done]
+        finish("silver", write_silver(warehouse, spark.read.parquet(done["bronze"]), model=model))
+    silver = spark.read.parquet(done["silver"])
+    pending = [spec for spec in model.dimensions if spec.table not in done]
     if pending:
-        # The four dimensions are independent: load them as concurrent jobs.
+        # The dimensions are independent: load them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:
             versions = list(pool.map(lambda spec: load_dimension(warehouse, silver, spec),
                                      pending))
         for spec, version in zip(pending, versions):
             finish(spec.table, version)
-    dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in DIMENSIONS}
+    dims = {d.name: dimension_table(warehouse, d).read(done[d.table]) for d in model.dimensions}
     if "fact" not in done:
         if overtaken():
             return end(loaded=False)
-        load_fact(warehouse, silver, dims)
+        load_fact(warehouse, silver, dims, model.fact)
         finish("fact", True)
     if state["advance"] and "bookmark" not in done:
         current = bookmark_value(warehouse)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from starload.functions import bmi
 from starload.operators.transform import derive_column, rename_columns
-from starload.plans.model import SILVER_COLUMNS, SILVER_RENAMES, SOURCE_COLUMNS
+from starload.plans.model import (DIMENSIONS, GAMES_FACT, SILVER_COLUMNS, SILVER_RENAMES, SOURCE_COLUMNS,
+                                  StarModel)
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -16,13 +17,17 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return rename_columns(enriched, SILVER_RENAMES).select(*SILVER_COLUMNS)
 
 
-def silver_layout(silver: DataFrame, global_sort: bool = False) -> DataFrame:
-    """Order for storage: by Day then id. ``global_sort`` gives a total
+GAMES_STAR = StarModel(GAMES_FACT, DIMENSIONS, silver_rows, silver_order=("Day", "id"))
+
+
+def silver_layout(silver: DataFrame, global_sort: bool = False,
+                  by: tuple[str, ...] = GAMES_STAR.silver_order) -> DataFrame:
+    """Order for storage, by default Day then id. ``global_sort`` gives a total
     order (a range shuffle); the default sorts within each output file only,
     which keeps the write shuffle-free since no reader relies on order."""
     if global_sort:
-        return silver.orderBy("Day", "id")
-    return silver.sortWithinPartitions("Day", "id")
+        return silver.orderBy(*by)
+    return silver.sortWithinPartitions(*by)
 
 
 SILVER_SQL = """

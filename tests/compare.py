@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ("entry_rows", "entry_files", "load_marks", "gold_athletes", "gold_teams",
-          "gold_events", "gold_dates", "gold_results")
+          "gold_events", "gold_dates", "gold_results",
+          "lineitem", "orders", "customer", "part", "supplier")
 
 
 def data_root() -> str:
