@@ -18,6 +18,15 @@ def conversations(turns: DataFrame) -> DataFrame:
         t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
 
 
+def _escaped(turn: Column) -> Column:
+    """The turn without markers in its words: a backslash parts the two signs of each (one more
+    if there are some), so that no text can pose as another turn, and all can be read back."""
+    def part(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+    return F.struct(part(turn["role"]).alias("role"), part(turn["text"]).alias("text"))
+
+
 def _rendered(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), turn["role"], F.lit(ROLE_END), turn["text"], F.lit(TURN_END))
 
@@ -46,9 +55,10 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     completions, from columns ``pair_id``, ``chosen`` and ``rejected`` (arrays of turns).
 
     The prompt is the longest run of leading turns that both have. Equal
-    conversations leave two empty completions; a NULL conversation counts as empty."""
+    conversations leave two empty completions; a NULL conversation counts as empty.
+    Markers inside a turn are escaped."""
     empty = F.array().cast("array<struct<role:string,text:string>>")
-    chosen, rejected = (F.coalesce(name, empty) for name in ("chosen", "rejected"))
+    chosen, rejected = (F.transform(F.coalesce(name, empty), _escaped) for name in ("chosen", "rejected"))
     same = F.zip_with(chosen, rejected, lambda left, right: left.eqNullSafe(right))
     shared = F.when(F.array_contains(same, False), F.array_position(same, False) - 1).otherwise(F.size(same)).cast("int")
     split = pairs.select("pair_id", chosen.alias("chosen"), rejected.alias("rejected"), shared.alias("shared"))
