@@ -51,6 +51,8 @@ class QualityRules:
     #: Short texts stray further by chance: these over the root of the word count are added to the limits.
     character_allowance: float = 0.8
     word_allowance: float = 1.6
+    #: A language with fewer documents that pass the counting rules may be debris altogether.
+    min_language_documents: int = 30
 
 
 def _class_of_bytes() -> np.ndarray:
@@ -136,10 +138,12 @@ def _most_common_list(words: Column) -> Column:
     return F.when(most.share >= 0.1, most.language)
 
 
-def _usual_histograms(passed: DataFrame) -> DataFrame:
+def _usual_histograms(passed: DataFrame, min_documents: int) -> DataFrame:
     """(language, usual): the references that the documents of a language are held against.
 
-    A named language has one, its own. The row without a language has them all;
+    A named language has one, its own. One with fewer than ``min_documents`` documents
+    keeps its own words, but takes the characters of each larger language of its
+    script, if there is any. The row without a language has all references but those;
     it also has references from the documents without a language (grouped by
     script and common words) in scripts that no named language is written in.
     ASCII texts with few common words are no reference: most of them are debris."""
@@ -147,30 +151,36 @@ def _usual_histograms(passed: DataFrame) -> DataFrame:
     groups = saved(passed.select("language", "characters", "words", F.when(unnamed, _script(F.col("characters"))).alias("script"),
                                  F.when(unnamed, _most_common_list(F.col("words"))).alias("listed"))
                    .groupBy("language", "script", "listed")
-                   .agg(F.struct(_mean_histogram("characters", len(CHARACTER_CLASSES)).alias("characters"),
-                                 _mean_histogram("words", len(WORDS) + 1).alias("words")).alias("usual")), "language-references")
-    named = groups.where(~unnamed).select("language", "usual", _script(F.col("usual.characters")).alias("script"))
+                   .agg(F.count("*").alias("n"), F.struct(_mean_histogram("characters", len(CHARACTER_CLASSES)).alias("characters"),
+                                                          _mean_histogram("words", len(WORDS) + 1).alias("words")).alias("usual")),
+                   "language-references")
+    named = groups.where(~unnamed).select("language", "n", "usual", _script(F.col("usual.characters")).alias("script"))
+    larger = named.where(F.col("n") >= min_documents).groupBy("script").agg(F.collect_list("usual.characters").alias("known"))
+    named = named.join(larger, "script", "left").withColumn("known", F.when(F.col("n") < min_documents, F.col("known")))
     others = groups.where(unnamed & ((F.col("script") != "ascii") | F.col("listed").isNotNull())).join(named.select("script").distinct(), "script", "left_anti")
-    everything = named.select("usual").union(others.select("usual")).agg(F.collect_list("usual").alias("usual"))
-    return named.select("language", F.array("usual").alias("usual")).union(
+    everything = named.where("known IS NULL").select("usual").union(others.select("usual")).agg(F.collect_list("usual").alias("usual"))
+    borrowed = F.transform("known", lambda known: F.struct(known.alias("characters"), F.col("usual.words").alias("words")))
+    return named.select("language", F.coalesce(borrowed, F.array("usual")).alias("usual")).union(
         everything.select(F.lit(None).cast("string").alias("language"), "usual"))
 
 
-def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per document: ``row`` (all its columns), the measures, ``base_failed``,
+def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang",
+          columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """One row per document: ``row`` (its ``columns``), the measures, ``base_failed``,
     ``character_distance``, ``word_distance`` and ``kept``.
 
-    Every value of ``lang`` has a reference of its own. A document whose language
+    Every value of ``lang`` has a reference of its own, though a small language is held to
+    the characters of larger ones. A document whose language
     is NULL or blank is held against all references and rejected only if it is far
     from each; its distances are those to the nearest.
     NULL text counts as empty and fails the word minimum."""
     language = F.when(F.trim(lang) != "", F.col(lang))
     measure = F.pandas_udf(measure_texts, MEASURES).asNondeterministic()  # so that filters don't run it again
-    measured = (docs.select(F.struct("*").alias("row"), language.alias("language"), measure(F.col(text).cast("binary")).alias("m"))
-                .select("row", "language", "m.*")
-                .withColumn("base_failed", (F.col("n_words") < rules.min_words)
-                            | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))))
-    references = _usual_histograms(measured.where(~F.col("base_failed"))).withColumnRenamed("language", "usual_of")
+    measured = saved(docs.select(F.struct(*columns).alias("row"), language.alias("language"), measure(F.col(text).cast("binary")).alias("m"))
+                     .select("row", "language", "m.*")
+                     .withColumn("base_failed", (F.col("n_words") < rules.min_words)
+                                 | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))), "measured-documents")
+    references = _usual_histograms(measured.where(~F.col("base_failed")), rules.min_language_documents).withColumnRenamed("language", "usual_of")
     root = F.sqrt(F.greatest("n_words", F.lit(1)))
 
     def compare(usual: Column) -> Column:
@@ -195,6 +205,6 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(tables.read(spark, folder, "documents")).select(
+    return judge(tables.read(spark, folder, "documents"), columns=("doc_id",)).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance")

@@ -44,6 +44,14 @@ def test_each_language_has_its_own_reference(spark):
     assert verdicts == {i: i < 40 for i in range(41)}
 
 
+def test_debris_alone_in_its_language_is_rejected(spark):
+    swahili_like = "abdeghijklmnopstuwyz"
+    clean = [(prose(i, 200), "en") for i in range(30)] + [(made_up_text(i, swahili_like), "sw") for i in range(3)]
+    debris = "### ".join(prose(51, 200).split())
+    verdicts = {r.row.doc_id: r.kept for r in quality.judge(in_languages(spark, [*clean, (debris, "xx")])).collect()}
+    assert verdicts == {i: i < 33 for i in range(34)}
+
+
 def test_unnamed_languages_are_held_against_every_reference(spark):
     cyrillic = "абвгдежзиклмнопрстуя"
     german = [" ".join(random.Random(i).choices([*quality.COMMON_WORDS["de"].split(), "haus", "garten", "wasser", "stein"], k=200)) for i in range(25)]
