@@ -2,7 +2,7 @@
 
 from starload.operators.aggregates import (count_by_group, count_distinct_by_group,
                                            distinct_members, max_surrogate_key, top_k)
-from starload.operators.joins import existing_members, key_lookup, new_members
+from starload.operators.joins import existing_members, fits_broadcast, key_lookup, new_members
 from starload.operators.transform import (convert_types, map_columns, null_split,
                                           range_filter)
 from starload.sources.tables import sql_on_files
@@ -36,6 +36,11 @@ def test_lookups_and_members(spark):
     assert spark.range(1).select(max_surrogate_key(empty, "sk")).first()[0] == 0
 
 
+def test_only_small_tables_are_broadcast(spark):
+    lookup = spark.createDataFrame([], "k bigint, sk bigint")
+    assert fits_broadcast(lookup, 100_000) and not fits_broadcast(lookup, 9_000_000)
+
+
 def test_group_counts_and_top_k(spark):
     df = spark.createDataFrame([("x", "a"), ("x", "a"), ("x", None), ("y", "b"), (None, "c")],
                                "g string, v string")
