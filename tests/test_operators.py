@@ -38,7 +38,7 @@ def test_lookups_and_members(spark):
 
 def test_only_small_tables_are_broadcast(spark):
     lookup = spark.createDataFrame([], "k bigint, sk bigint")
-    assert fits_broadcast(lookup, 100_000) and not fits_broadcast(lookup, 9_000_000)
+    assert fits_broadcast(lookup, 100_000) and not fits_broadcast(lookup, 1_000_000)
 
 
 def test_group_counts_and_top_k(spark):
