@@ -51,6 +51,7 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, work_dir):
     for date_id, ids in (("DT00001", range(1, 5)), ("DT00002", range(5, 31)), ("DT00003", range(1, 2))):
         dimensions.load_dimension(warehouse, silver_rows(entries(spark, ids, date_id)), SMALL_BUCKETS)
     assert fs.list_children(spark, table.path) == ["of=1", "of=6"]
+    assert table.layout(1).current_version() == 1  # the rows that outgrew it were written once, to the new buckets
     assert members(table) == {i: (i, 25) for i in range(1, 31)}
 
 
