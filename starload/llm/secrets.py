@@ -3,13 +3,16 @@
 A small convolutional network learns what secrets and their surroundings look
 like from the patterns' findings, from random strings of formats that the
 patterns lack, and from ordinary long strings; then it scores every long string
-that the patterns leave."""
+that the patterns leave. It learns from all strings of the table: each task teaches
+a copy of the network its own part of them, and the copies are averaged."""
 
 from __future__ import annotations
 
+import random
 import re
 import string
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,8 +33,16 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: windows, each ``STEP`` characters further.
 BEFORE, INSIDE, AFTER, STEP = 24, 40, 8, 24
 WINDOW = BEFORE + INSIDE + AFTER + 2
-#: Steps of training after which doubtful examples are left out.
-FIRST_STEPS = 100
+#: Steps of training after which doubtful examples are left out, and steps at least in all.
+FIRST_STEPS, STEPS = 100, 2000
+#: A step shows so many secrets and as many other strings. A quarter of the secrets are
+#: findings of the patterns, the others are made up.
+SHOWN = 32
+#: The copies of the network are averaged up to ``ROUNDS`` times. In between, each learns
+#: from about ``STRINGS_PER_TASK`` strings; a larger table takes more tasks.
+ROUNDS, STRINGS_PER_TASK = 8, 12_000
+#: One in so many strings is not learned from, but calibrates the network.
+HELD = 4
 #: Characters of the random strings that stand for keys of unknown services.
 KEY_LETTERS = [more + string.digits for more in (
     string.ascii_letters, string.ascii_letters + "+/", string.ascii_letters + "-_", string.ascii_lowercase, string.ascii_uppercase)]
@@ -106,6 +117,14 @@ class CharacterNetwork:
                    rng.normal(0, 0.3, (width * size + 1, filters)).astype(np.float32),
                    rng.normal(0, 0.3, filters + 1).astype(np.float32), width)
 
+    def values(self) -> np.ndarray:
+        """All that the network has learned, in one row."""
+        return np.concatenate([self.letters.ravel(), self.filters.ravel(), self.weights])
+
+    def with_values(self, values: np.ndarray) -> CharacterNetwork:
+        letters, filters, weights = np.split(np.array(values, np.float32), np.cumsum([self.letters.size, self.filters.size]))
+        return replace(self, letters=letters.reshape(self.letters.shape), filters=filters.reshape(self.filters.shape), weights=weights)
+
     def _responses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inputs and outputs of the filters at every place."""
         vectors = self.letters[codes]
@@ -139,76 +158,146 @@ class CharacterNetwork:
             self.letters[:, i] -= rate * np.bincount(seen, part, len(self.letters))
 
 
-def made_up_secrets(surroundings: list[bytes], count: int = 4000) -> list[bytes]:
-    """Windows of random strings in the place of ordinary ones: keys of 16 to 64 characters,
-    a third of them after a short word, as many services write them."""
-    rng = np.random.default_rng(3)
-    examples = []
-    for _ in range(count):
-        letters = KEY_LETTERS[rng.integers(len(KEY_LETTERS))]
-        key = "".join(letters[i] for i in rng.integers(len(letters), size=rng.integers(16, 65)))
-        if rng.random() < 1 / 3:
-            key = "".join(string.ascii_lowercase[i] for i in rng.integers(26, size=rng.integers(2, 6))) + "_-"[rng.integers(2)] + key
-        around = surroundings[rng.integers(len(surroundings))]
-        examples.append(around[:BEFORE + 1] + key[:INSIDE].encode().ljust(INSIDE, b"\0") + around[-AFTER - 1:])
-    return examples
-
-
-def train(secrets: list[bytes], others: list[bytes], min_recall: float = 0.98, steps: int = 2000) -> CharacterNetwork:
-    """A network trained on three quarters of the examples. The rest calibrates its
-    probabilities and sets the highest threshold that still finds ``min_recall`` of
-    the secrets. Half of the examples are shown without their surroundings, so that
-    their own letters count too.
-
-    The other strings may hold secrets of an unknown kind. Those that look like one after
-    the first steps are no examples from then on, unless they have only letters."""
+def made_up_secrets(others: list[bytes], count: int) -> list[bytes]:
+    """Windows of ordinary strings with random keys in their place: 16 to 64 characters, a third
+    of them after a short word, as many services write them. Each string has one at least; if that
+    gives less than ``count``, all have several."""
+    made_up = []
+    for other in others:
+        draw = random.Random(other)  # equal windows get equal keys in every task
+        for _ in range(-(-count // len(others)) or 1):
+            key = "".join(draw.choices(draw.choice(KEY_LETTERS), k=draw.randint(16, 64)))
+            if draw.random() < 1 / 3:
+                key = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 5))) + draw.choice("_-") + key
+            made_up.append(other[:BEFORE + 1] + key[:INSIDE].encode().ljust(INSIDE, b"\0") + other[-AFTER - 1:])
+    return made_up
+
+
+def as_codes(windows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WINDOW)
+
+
+def practise(network: CharacterNetwork, found: list[bytes], made_up: list[bytes], others: list[bytes], steps: int,
+             progress: tuple[float, float] = (0, 1)) -> None:
+    """Teach the network secrets (found or made up) and other strings, which take turns, in ``steps`` steps.
+    The steps get smaller with ``progress``, from its first value to its second. Half of the examples are shown without their surroundings, so that their own letters count too."""
     rng = np.random.default_rng(7)
-    codes = np.frombuffer(b"".join(secrets + others), np.uint8).reshape(len(secrets) + len(others), -1)
-    labels = np.repeat([1.0, 0.0], [len(secrets), len(others)])
-    held = rng.random(len(codes)) < 0.25
-    network = CharacterNetwork.untrained(rng)
-    groups = [np.flatnonzero(~held & (labels == label)) for label in (1, 0)]
-    if not all(map(len, groups)) or not held[labels == 1].any():
-        return network
+    from_found = SHOWN // 4 if found and made_up else SHOWN if found else 0
+    groups = [(as_codes(group), share) for group, share in ((found, from_found), (made_up, SHOWN - from_found), (others, SHOWN)) if share]
+    turns = [np.concatenate([rng.permutation(len(codes)) for _ in range(-(-steps * share // len(codes)))]) for codes, share in groups]
+    secret = np.repeat([1.0, 0.0], SHOWN)
     for step in range(steps):
-        if step == FIRST_STEPS:
-            words = [bytes(row[BEFORE + 1:-AFTER - 1]).rstrip(b"\0").isalpha() for row in codes]
-            clear = (labels == 1) | words | (network.scores([bytes(row) for row in codes]) < 0.5)
-            held &= clear
-            groups[1] = groups[1][clear[groups[1]]]
-            if not len(groups[1]):
-                break
-        batch = np.concatenate([rng.choice(group, 32) for group in groups])
-        shown = codes[batch].copy()
-        bare = rng.random(len(batch)) < 0.5
+        shown = np.concatenate([codes[turn[step * share:(step + 1) * share]] for (codes, share), turn in zip(groups, turns)])
+        bare = rng.random(len(shown)) < 0.5
         shown[bare, :BEFORE] = 0
         shown[bare, -AFTER:] = 0
-        network.learn(shown, labels[batch], 0.3 * (1 - step / steps) + 0.01)
-    raw = np.log(1 / np.clip(1 - network.scores([bytes(row) for row in codes[held]]), 1e-12, 1) - 1 + 1e-12)
-    truth = labels[held]
-    slope, shift = 1.0, 0.0
-    for _ in range(200):  # logistic calibration
-        error = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30))) - truth
-        slope, shift = slope - 0.02 * np.mean(error * raw), shift - 0.2 * np.mean(error)
-    network.slope, network.shift = slope, shift
-    found = np.sort(network.scores([bytes(row) for row in codes[held & (labels == 1)]]))
-    network.threshold = float(found[int((1 - min_recall) * len(found))])
-    return network
+        done = progress[0] + (progress[1] - progress[0]) * step / steps
+        network.learn(shown, secret, 0.3 * (1 - done) + 0.01)
 
 
-def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_examples: int = 4000) -> DataFrame:
+def clear_examples(others: list[bytes], first: CharacterNetwork) -> list[bytes]:
+    """The other strings may hold secrets of an unknown kind. Those that look like one to a network
+    after its first steps are no examples, unless they have only letters."""
+    scores = first.scores(others) if others else []
+    return [other for other, score in zip(others, scores)
+            if score < 0.5 or other[BEFORE + 1:-AFTER - 1].rstrip(b"\0").isalpha()]
+
+
+def evidence(network: CharacterNetwork, windows: list[bytes]) -> np.ndarray:
+    """Log odds that the strings are secrets, rounded down to hundredths."""
+    scores = np.clip(network.scores(windows), 1e-12, 1 - 1e-12) if windows else np.zeros(0)
+    return np.floor(100 * np.log(scores / (1 - scores))) / 100
+
+
+def calibrated(network: CharacterNetwork, raw: np.ndarray, secret: np.ndarray, count: np.ndarray, min_recall: float) -> CharacterNetwork:
+    """The network with true probabilities, and with the highest threshold that still finds ``min_recall`` of
+    the secrets, by strings that it did not learn from: ``count`` strings each with the log odds ``raw``."""
+    if not count[secret].sum():
+        return network
+    slope, shift = 1.0, 0.0
+    for _ in range(200):
+        error = (1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30))) - secret) * count / count.sum()
+        slope, shift = slope - 0.02 * np.sum(error * raw), shift - 0.2 * np.sum(error)
+    order = np.argsort(raw[secret])
+    missed = np.cumsum(count[secret][order])
+    lowest = raw[secret][order][np.searchsorted(missed, int((1 - min_recall) * missed[-1]), side="right")]
+    return replace(network, slope=slope, shift=shift, threshold=float(1 / (1 + np.exp(-np.clip(slope * lowest + shift, -30, 30)))))
+
+
+def train(secrets: list[bytes], others: list[bytes], min_recall: float = 0.98) -> CharacterNetwork:
+    """A network from examples in memory, such as strings labelled by hand."""
+    network = CharacterNetwork.untrained(np.random.default_rng(7))
+    learned, held = ([[w for i, w in enumerate(group) if (i % HELD == 0) == side] for group in (secrets, others)] for side in (False, True))
+    if not all(learned):
+        return network
+    practise(network, learned[0], [], learned[1], FIRST_STEPS, (0, FIRST_STEPS / STEPS))
+    others = clear_examples(learned[1], network)
+    if others:
+        practise(network, learned[0], [], others, STEPS - FIRST_STEPS, (FIRST_STEPS / STEPS, 1))
+    raw = evidence(network, held[0] + held[1])
+    return calibrated(network, raw, np.arange(len(raw)) < len(held[0]), np.ones(len(raw)), min_recall)
+
+
+def taught_copies(examples: DataFrame, tasks: int, network: CharacterNetwork, first: CharacterNetwork | None, times: int,
+                  progress: tuple[float, float]) -> DataFrame:
+    """(strings, values): copies of the network, each taught by one task, and of how many ``examples``
+    (secret, window). Each example is shown ``times`` times at least, but for those that look doubtful to
+    ``first``. Without it, only the first steps are taken."""
+    def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"secret": [], "window": []}), *batches])
+        found, others = (sorted(bytes(w) for w in rows["window"][rows["secret"] == side]) for side in (True, False))
+        steps = max(-(-len(others) * times // SHOWN), -(-len(found) * 4 // SHOWN)) if first else FIRST_STEPS
+        made_up = made_up_secrets(others, steps * SHOWN)
+        others = clear_examples(others, first) if first else others
+        if others:
+            copy = network.with_values(network.values())
+            practise(copy, found, made_up, others, steps, progress)
+            yield pd.DataFrame({"strings": [len(rows)], "values": [copy.values()]})
+
+    return examples.repartition(tasks, "window").mapInPandas(teach, "strings long, values array<float>")
+
+
+def learned_network(examples: DataFrame, min_recall: float = 0.98) -> CharacterNetwork | None:
+    """A network that has learned from all ``examples`` (secret, window), but for those held back to calibrate it."""
+    strings = examples.where("not secret").count()
+    if not strings:
+        return None
+    number = F.xxhash64("window")
+    held = F.pmod(number, F.lit(HELD)) == 0
+    rounds = min(ROUNDS, -(-strings // STRINGS_PER_TASK))
+    tasks = -(-strings // (rounds * STRINGS_PER_TASK))
+    times = -(-STEPS * SHOWN * tasks // strings)
+
+    def taught(turn: int, network: CharacterNetwork, first: CharacterNetwork | None, progress: tuple[float, float]) -> CharacterNetwork:
+        part = examples.where(~held & (F.pmod(F.shiftright(number, 8), F.lit(rounds)) == turn))
+        copies = taught_copies(part, tasks, network, first, times, progress).collect()
+        return network.with_values(np.average([c["values"] for c in copies], axis=0, weights=[c["strings"] for c in copies])) if copies else network
+
+    first = taught(0, CharacterNetwork.untrained(np.random.default_rng(7)), None, (0, FIRST_STEPS / STEPS))
+    network = first
+    for turn in range(rounds):
+        network = taught(turn, network, first, (turn / rounds, (turn + 1) / rounds))
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found, others = ([bytes(w) for w in rows["window"][rows["secret"] == side]] for side in (True, False))
+            secrets = found + made_up_secrets(others, len(others) * -(-STEPS // strings))
+            raw = evidence(network, secrets + clear_examples(others, first))
+            yield pd.DataFrame({"secret": np.arange(len(raw)) < len(secrets), "raw": raw})
+
+    counts = examples.where(held).mapInPandas(weigh, "secret boolean, raw double").groupBy("raw", "secret").count().orderBy("raw", "secret").toPandas()
+    return calibrated(network, counts["raw"].to_numpy(float), counts["secret"].to_numpy(bool), counts["count"].to_numpy(float), min_recall)
+
+
+def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, spans) for every row; a span is (kind, start, end) in code points.
 
-    The network is trained on at most ``max_examples`` distinct findings and as
-    many other strings, those with the smallest hashes, and on as many made-up secrets;
-    it scores every candidate over its whole length. NULL and empty texts have no spans."""
+    The network learns from all distinct findings and other strings, and from made-up secrets
+    in the places of the latter; it scores every candidate over its whole length. NULL and empty texts have no spans."""
     scan = F.pandas_udf(scan_texts, f"array<struct<{SPAN}>>").asNondeterministic()
     found = saved(docs.select(F.col(doc_id).alias("doc_id"), scan(text).alias("spans")), "secret-candidates")
     examples = found.select(F.explode("spans").alias("s")).select(F.col("s.kind").isNotNull().alias("secret"), F.substring("s.window", 1, WINDOW).alias("window")).distinct()
-    sides = [[bytes(row[0]) for row in examples.where(F.col("secret") == side).orderBy(F.xxhash64("window"), "window")
-              .limit(max_examples).select("window").collect()] for side in (True, False)]
-    found_by_patterns, ordinary = sides
-    network = train(found_by_patterns + made_up_secrets(ordinary, max_examples), ordinary) if ordinary else None
+    network = learned_network(saved(examples, "secret-examples"))
 
     def judge(windows: pd.Series) -> pd.Series:
         sizes = [len(row) for row in windows]

@@ -79,3 +79,22 @@ def test_windows_cover_a_long_string():
         parts = [seen[i + secrets.BEFORE + 1:i + secrets.BEFORE + 1 + secrets.INSIDE].rstrip(b"\0").decode() for i in range(0, len(seen), secrets.WINDOW)]
         joined = parts[0] + "".join(part[secrets.INSIDE - secrets.STEP:] for part in parts[1:])
         assert joined == text[1:1 + size]
+
+
+def test_network_learns_from_every_string(spark, monkeypatch):
+    """Many small tasks together show the network each string once, but for those that calibrate it."""
+    monkeypatch.setattr(secrets, "STRINGS_PER_TASK", 50)
+    monkeypatch.setattr(secrets, "STEPS", 80)
+    monkeypatch.setattr(secrets, "FIRST_STEPS", 5)
+    taught, teach = [], secrets.taught_copies
+
+    def noted(examples, tasks, network, first, *rest):
+        if first:
+            taught.extend(bytes(row.window) for row in examples.collect())
+        return teach(examples, tasks, network, first, *rest)
+
+    monkeypatch.setattr(secrets, "taught_copies", noted)
+    strings = [secrets.window(f"see {word} here", 4, 4 + len(word)) for word in {made_up("aeiourstln", 20) for _ in range(5000)}]
+    network = secrets.learned_network(spark.createDataFrame([(i % 50 == 0, bytearray(w)) for i, w in enumerate(strings)], "secret boolean, window binary"))
+    assert len(taught) == len(set(taught)) and 0.7 * len(strings) < len(taught) < 0.8 * len(strings)
+    assert network.threshold < 1
