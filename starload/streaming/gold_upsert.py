@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.merge import VERSION, latest_candidates, scd1_upsert
-from starload.plans.dimensions import conform, dimension_ddl, upsert_buckets
+from starload.plans.dimensions import conform, dimension_ddl, reusable, upsert_buckets
 from starload.plans.facts import in_business_terms, load_fact
 from starload.plans.model import DIMENSIONS, SOURCE_DDL, SOURCE_SCHEMA, DimensionSpec
 from starload.plans.pipeline import current_fact
@@ -30,9 +30,7 @@ _TYPES = dict(SOURCE_SCHEMA)
 
 
 def version_ddl(spec: DimensionSpec) -> str:
-    fields = [f"_order:{_TYPES[spec.order_by]}"]
-    fields += [f"{dst}:{_TYPES[src]}" for src, dst in spec.attributes]
-    return f"struct<{','.join(fields)}>"
+    return f"struct<_order:{_TYPES[spec.order_by]}>"
 
 
 def streaming_dimension(warehouse: Warehouse, spec: DimensionSpec) -> VersionedTable | BucketedTable:
@@ -50,7 +48,7 @@ def upsert_micro_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int) ->
         return
     def upsert(spec: DimensionSpec) -> DataFrame:
         table = streaming_dimension(warehouse, spec)
-        candidates = latest_candidates(silver, spec, keep_version=True).checkpoint(eager=True)
+        candidates = reusable(latest_candidates(silver, spec, keep_version=True), spec)
         if isinstance(table, BucketedTable) and table.exists():
             return table.read(upsert_buckets(table, candidates, spec, versioned=True)).drop(VERSION)
         target = conform(table.read_or_empty(), spec, keep=(VERSION,))

@@ -1,5 +1,6 @@
 """Streaming jobs on small arrival files built in the test."""
 
+from starload.operators import merge
 from starload.plans.pipeline import run_incremental_load, star_in_business_terms
 from starload.sources.storage import Warehouse
 from starload.streaming import aggregates, gold_upsert
@@ -50,3 +51,15 @@ def test_running_aggregates_survive_a_restart(spark, work_dir):
            aggregates.latest_per_key(spark, f"{work_dir}/out", aggregates.MEDAL_COUNTS_DDL,
                                      ["country"]).collect()}
     assert got == {"A": 3, None: 0, "B": 1}
+
+
+def test_new_members_are_numbered_without_their_attributes(spark, work_dir, monkeypatch):
+    numbered, number = [], merge.assign_dense_keys
+    monkeypatch.setattr(merge, "assign_dense_keys", lambda members, *rest: numbered.append(members.columns) or number(members, *rest))
+    w = Warehouse(spark, f"{work_dir}/star")
+    for i, (day, weight) in enumerate([("DT00002", 70), ("DT00002", 60), ("DT00002", 80), ("DT00001", 99)]):
+        gold_upsert.upsert_micro_batch(w, frame(spark, [source_row(day, 1, 180, weight, "A", "AAA", "Ev One", None)]), i)
+    athletes = gold_upsert.streaming_dimension(w, gold_upsert.DIMENSIONS[0]).read()
+    # Of one day's rows the largest attributes count; an earlier day's never do.
+    assert [(r.weight, r.dim_athlete_key, r._version.asDict()) for r in athletes.collect()] == [(80, 1, {"_order": "DT00002"})]
+    assert all(len(columns) == 1 for columns in numbered)
