@@ -35,6 +35,8 @@ BEFORE, INSIDE, AFTER, STEP = 24, 40, 8, 24
 WINDOW = BEFORE + INSIDE + AFTER + 2
 #: Steps of training after which doubtful examples are left out, and steps at least in all.
 FIRST_STEPS, STEPS = 100, 2000
+#: An example is doubtful if it is a secret with this probability. A missing example costs less than a wrong one.
+DOUBTFUL = 0.2
 #: A step shows so many secrets and as many other strings. A quarter of the secrets are
 #: findings of the patterns, the others are made up.
 SHOWN = 32
@@ -200,12 +202,12 @@ def clear_examples(others: list[bytes], first: CharacterNetwork) -> list[bytes]:
     after its first steps are no examples, unless they have only letters."""
     scores = first.scores(others) if others else []
     return [other for other, score in zip(others, scores)
-            if score < 0.5 or other[BEFORE + 1:-AFTER - 1].rstrip(b"\0").isalpha()]
+            if score < DOUBTFUL or other[BEFORE + 1:-AFTER - 1].rstrip(b"\0").isalpha()]
 
 
 def evidence(network: CharacterNetwork, windows: list[bytes]) -> np.ndarray:
     """Log odds that the strings are secrets, rounded down to hundredths."""
-    scores = np.clip(network.scores(windows), 1e-12, 1 - 1e-12) if windows else np.zeros(0)
+    scores = np.clip(network.scores(windows).astype(float), 1e-12, 1 - 1e-12) if windows else np.zeros(0)
     return np.floor(100 * np.log(scores / (1 - scores))) / 100
 
 

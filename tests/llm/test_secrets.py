@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from starload.llm import secrets
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -98,3 +100,12 @@ def test_network_learns_from_every_string(spark, monkeypatch):
     network = secrets.learned_network(spark.createDataFrame([(i % 50 == 0, bytearray(w)) for i, w in enumerate(strings)], "secret boolean, window binary"))
     assert len(taught) == len(set(taught)) and 0.7 * len(strings) < len(taught) < 0.8 * len(strings)
     assert network.threshold < 1
+
+
+def test_a_network_that_is_certain_can_be_calibrated():
+    network = secrets.CharacterNetwork.untrained(np.random.default_rng(1))
+    network.weights *= 1000
+    windows = [secrets.window(made_up("abcXYZ019", 30), 0, 30) for _ in range(100)]
+    raw = secrets.evidence(network, windows)
+    assert np.isfinite(raw).all()
+    assert 0 < secrets.calibrated(network, raw, np.arange(100) < 50, np.ones(100), 0.98).threshold <= 1
