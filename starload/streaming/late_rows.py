@@ -18,15 +18,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.plans.model import ATHLETE, COUNTRY, EVENT, SILVER_RENAMES, DimensionSpec
+from starload.plans.model import ATHLETE, COUNTRY, EVENT, SILVER_RENAMES, SOURCE_SCHEMA, DimensionSpec
 from starload.sources.csv_lines import DELIVERY_DAY, parse_delivered_lines
 from starload.streaming.common import file_stream, read_batches, run_available, write_batch_once
 from starload.streaming.file_ingest import LINES_DDL
-from starload.streaming.gold_upsert import version_ddl
 
 REPORT_DDL = ("delivery_day int, dimension string, member string, kept_date_id string, "
               "late_rows bigint, differing_rows bigint")
 TRACKED = (ATHLETE, COUNTRY, EVENT)
+_TYPES = dict(SOURCE_SCHEMA)
+
+
+def version_ddl(spec: DimensionSpec) -> str:
+    """The type of ``version`` in ``member_versions``."""
+    fields = [f"_order:{_TYPES[spec.order_by]}", *(f"{dst}:{_TYPES[src]}" for src, dst in spec.attributes)]
+    return f"struct<{','.join(fields)}>"
 
 
 def delivered_rows(lines: DataFrame) -> DataFrame:
